@@ -75,7 +75,10 @@ def parse_recipe_lines(lines: DataFrame) -> DataFrame:
     :data:`RECIPE_COLUMNS` (null unless good).
     """
     value = F.col("value")
-    parsed = lines.withColumn("_r", F.from_json(value, _PARSE_SCHEMA, _PARSE_OPTIONS))
+    # The parse sits in a one-element explode: filters on its result cannot
+    # be pushed below a generator, so each line is parsed exactly once
+    # instead of once per filter and once per projection.
+    parsed = lines.select("*", F.explode(F.array(F.from_json(value, _PARSE_SCHEMA, _PARSE_OPTIONS))).alias("_r"))
     r = F.col("_r")
     status = (
         F.when(blank(value), F.lit("blank"))

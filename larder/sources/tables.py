@@ -19,7 +19,22 @@ def read_table(spark: SparkSession, table_dir: str, name: str, *columns: str) ->
     """Read table ``name`` from ``table_dir``; only ``columns`` when given,
     so the Parquet scan reads no other column."""
     df = spark.read.parquet(table_path(table_dir, name))
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A large input is many files and row groups and already splits into
+    many tasks, and is returned unchanged. A small table stored as one row
+    group would otherwise parse its lines in a single task, so it is
+    round-robin repartitioned, which is cheap at that size. Only the plan
+    is inspected; nothing runs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
