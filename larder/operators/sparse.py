@@ -66,15 +66,22 @@ def sparse_partial_products(
     left: DataFrame,
     right: DataFrame,
     pairs_per_task: int = PAIRS_PER_TASK,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every product ``(i, k, v)`` of a left entry ``(i, j, v)`` and a right
     entry ``(j, k, v)`` with equal ``j``, unsummed; ``v`` keeps the inputs'
-    type (two FLOATs give a 32-bit product)."""
-    a = left.select("i", "j", "v")
+    type (two FLOATs give a 32-bit product). Left columns named in
+    ``carry`` are passed through to each product."""
+    a = left.select("i", "j", "v", *carry)
     b = right.select("j", "k", "v")
     hot = hot_keys(a, b, "j", pairs_per_task)
     joined = _gridded_join(a, b, "j", hot)
-    return joined.select(F.col("l.i").alias("i"), F.col("r.k").alias("k"), (F.col("l.v") * F.col("r.v")).alias("v"))
+    return joined.select(
+        F.col("l.i").alias("i"),
+        F.col("r.k").alias("k"),
+        (F.col("l.v") * F.col("r.v")).alias("v"),
+        *[F.col(f"l.{c}").alias(c) for c in carry],
+    )
 
 
 def sparse_multiply(left: DataFrame, right: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
