@@ -33,6 +33,7 @@ from larder.sources.movielens import (
 )
 from larder.sources.sinks import write_rejects, write_text
 from larder.sources.tables import read_table
+from larder.plans.oracle_views import RATINGS_CTE
 
 MOVIE_SOURCES = (("1", "movies_dat"), ("2", "ratings_dat"), ("3", "users_dat"))
 
@@ -371,3 +372,70 @@ def rating_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
         F.first("rating").alias("rating"), F.first("ts").alias("ts"),
     )
     return sessions_of(dedup)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the reports
+
+
+RATING_TABLE_SQL = RATINGS_CTE + "SELECT line_id, user_id, movie_id, rating, ts FROM ratings"
+MOVIE_TABLE_SQL = RATINGS_CTE + "SELECT movie_id, title, genres FROM movies"
+USER_TABLE_SQL = RATINGS_CTE + "SELECT user_id, gender, age, occupation, zip FROM users"
+CURRENT_RATINGS_SQL = RATINGS_CTE + "SELECT user_id, movie_id, rating, ts, line_id, lines FROM current"
+RATING_HISTOGRAM_SQL = RATINGS_CTE + "SELECT rating, count(*) AS n FROM current GROUP BY rating"
+MOVIE_RATING_STATS_SQL = (
+    RATINGS_CTE
+    + "SELECT c.movie_id, m.title, count(*) AS ratings, avg(c.rating) AS mean_rating, count(DISTINCT c.user_id) AS users "
+    "FROM current c LEFT JOIN movies m USING (movie_id) GROUP BY c.movie_id, m.title"
+)
+USER_ACTIVITY_SQL = (
+    RATINGS_CTE
+    + ", g AS (SELECT user_id, count(*) AS lines, count(DISTINCT movie_id) AS movies, min(ts) AS first_ts, "
+    "max(ts) AS last_ts FROM ratings GROUP BY user_id), "
+    "m AS (SELECT user_id, avg(rating) AS mean_rating FROM current GROUP BY user_id) "
+    "SELECT user_id, lines, movies, first_ts, last_ts, mean_rating FROM g JOIN m USING (user_id)"
+)
+ORPHAN_RATINGS_SQL = (
+    RATINGS_CTE
+    + "SELECT line_id, user_id, movie_id, CASE WHEN mm IS NULL AND uu IS NULL THEN 'both' "
+    "WHEN mm IS NULL THEN 'movie' ELSE 'user' END AS missing FROM ("
+    "SELECT r.*, (SELECT 1 FROM movie_lines ml WHERE ml.movie_id = r.movie_id LIMIT 1) AS mm, "
+    "(SELECT 1 FROM user_lines ul WHERE ul.user_id = r.user_id LIMIT 1) AS uu FROM ratings r) "
+    "WHERE mm IS NULL OR uu IS NULL"
+)
+MOVIES_PER_GENRE_SQL = (
+    RATINGS_CTE
+    + "SELECT genre, count(DISTINCT movie_id) AS movies FROM (SELECT movie_id, unnest(genres) AS genre FROM movies) "
+    "GROUP BY genre"
+)
+GENRE_RATINGS_BY_DEMOGRAPHICS_SQL = (
+    RATINGS_CTE
+    + ", mg AS (SELECT DISTINCT movie_id, unnest(genres) AS genre FROM movies) "
+    "SELECT genre, gender, CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, count(*) AS ratings, "
+    "avg(rating) AS mean_rating FROM current JOIN users USING (user_id) JOIN mg USING (movie_id) GROUP BY 1, 2, 3"
+)
+RATINGS_BY_RELEASE_YEAR_SQL = (
+    RATINGS_CTE
+    + ", my AS (SELECT movie_id, regexp_extract(regexp_replace(title, '^\\s+|\\s+$', '', 'g'), '\\((\\d{4})\\)$', 1) AS y "
+    "FROM movies) SELECT CAST(y AS INTEGER) AS release_year, count(DISTINCT movie_id) AS movies, count(*) AS ratings, "
+    "avg(rating) AS mean_rating FROM current JOIN my USING (movie_id) WHERE y <> '' GROUP BY 1"
+)
+REVIEWS_TAGGED_UNION_SQL = """
+SELECT '1' AS tag, '1::' || value AS line FROM movies_dat
+UNION ALL SELECT '2', '2::' || value FROM ratings_dat
+UNION ALL SELECT '3', '3::' || value FROM users_dat
+"""
+USER_GENRE_PROFILE_SQL = (
+    RATINGS_CTE
+    + ", known AS (SELECT c.user_id, c.rating, list_distinct(m.genres) AS genres FROM current c JOIN movies m USING (movie_id)), "
+    "tot AS (SELECT user_id, count(*) AS total FROM known GROUP BY user_id), "
+    "g AS (SELECT user_id, unnest(genres) AS genre, rating FROM known) "
+    "SELECT user_id, genre, count(*) AS ratings, count(*) / any_value(total) AS share, avg(rating) AS mean_rating "
+    "FROM g JOIN tot USING (user_id) GROUP BY user_id, genre"
+)
+LATE_RATING_LINES_SQL = (
+    RATINGS_CTE
+    + ", w AS (SELECT line_id, user_id, ts, max(ts) OVER (PARTITION BY user_id ORDER BY line_id "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before FROM ratings) "
+    "SELECT line_id, user_id, ts, newest_before, CAST(epoch(newest_before) - epoch(ts) AS BIGINT) AS lag_seconds "
+    "FROM w WHERE epoch(newest_before) - epoch(ts) > 86400"
+)

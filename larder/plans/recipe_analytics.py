@@ -27,6 +27,7 @@ from larder.sources.recipes import (
 )
 from larder.sources.sinks import write_rejects
 from larder.sources.tables import read_table
+from larder.plans.oracle_views import RECIPES_CTE
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20130701
@@ -437,3 +438,74 @@ def ingredient_quantities_parse(spark: SparkSession, table_dir: str) -> DataFram
         blank_to_null(F.trim(F.regexp_extract("raw", pattern, 3))).alias("food"),
         blank_to_null(F.trim(F.regexp_extract("raw", pattern, 4))).alias("note"),
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements of the reports
+
+
+RECIPE_TABLE_SQL = (
+    RECIPES_CTE
+    + "SELECT line_id, oid, name, ingredients, url, image, ts_date, cookTime, source, recipeYield, "
+    "datePublished, prepTime, description FROM recipes"
+)
+
+_DURATION_RE = "'^P(?:(\\d+)D)?T(?:(\\d+)H)?(?:(\\d+)M)?(?:(\\d+)S)?$'"
+
+
+def _minutes_sql(field: str) -> str:
+    s = f"upper(regexp_replace({field}, '^\\s+|\\s+$', '', 'g'))"
+    part = lambda i: f"coalesce(TRY_CAST(regexp_extract({s}, {_DURATION_RE}, {i}) AS BIGINT), 0)"
+    return (
+        f"CASE WHEN regexp_matches({s}, {_DURATION_RE}) AND regexp_matches({s}, '\\d') "
+        f"THEN ({part(1)} * 86400 + {part(2)} * 3600 + {part(3)} * 60 + {part(4)}) / 60.0 END"
+    )
+
+
+COOK_TIME_MINUTES_SQL = (
+    RECIPES_CTE + f"SELECT CAST({_minutes_sql('cookTime')} AS DOUBLE) AS minutes, count(*) AS n FROM recipes GROUP BY 1"
+)
+TIME_PROFILE_BY_YEAR_SQL = (
+    RECIPES_CTE
+    + f", t AS (SELECT substring(datePublished, 1, 4) AS year, {_minutes_sql('cookTime')} AS cook, "
+    f"{_minutes_sql('prepTime')} AS prep FROM recipes WHERE length(datePublished) >= 4) "
+    "SELECT year, count(*) AS recipes, avg(cook) AS avg_cook, avg(prep) AS avg_prep, avg(cook + prep) AS avg_total "
+    "FROM t GROUP BY year"
+)
+PUBLICATION_MONTH_COUNTS_SQL = (
+    RECIPES_CTE
+    + ", m AS (SELECT CASE WHEN regexp_matches(datePublished, '^\\d{4}-\\d{2}-\\d{2}(T.*)?$') "
+    "THEN date_trunc('month', CAST(try_strptime(substring(datePublished, 1, 10), '%Y-%m-%d') AS DATE)) END AS month "
+    "FROM recipes) SELECT CAST(month AS DATE) AS month, count(*) AS n FROM m GROUP BY 1"
+)
+YEAR_COOK_TIME_ROLLUP_SQL = (
+    RECIPES_CTE
+    + ", t AS (SELECT CASE WHEN length(datePublished) >= 4 THEN substring(datePublished, 1, 4) ELSE 'none' END AS year, "
+    "coalesce(cookTime, 'none') AS cook_time FROM recipes) "
+    "SELECT year, cook_time, CAST(2 - grouping(year) - grouping(cook_time) AS INTEGER) AS level, count(*) AS n "
+    "FROM t GROUP BY ROLLUP (year, cook_time)"
+)
+RECIPES_PER_SOURCE_SQL = (
+    RECIPES_CTE
+    + "SELECT coalesce(source, 'none') AS source, count(*) AS recipes, count(DISTINCT oid) AS oids, "
+    "count(*) FILTER (WHERE cookTime IS NOT NULL AND cookTime <> '') AS with_cook_time FROM recipes GROUP BY 1"
+)
+NAME_COUNTS_TOP_SQL = (
+    RECIPES_CTE
+    + ", c AS (SELECT name, count(*) AS n FROM recipes WHERE name IS NOT NULL GROUP BY name), "
+    "t AS (SELECT sum(n) AS total FROM c) "
+    "SELECT CAST(row_number() OVER (ORDER BY n DESC, name) AS INTEGER) AS rank, name, n, n / total AS share "
+    "FROM c, t ORDER BY n DESC, name LIMIT 20"
+)
+RECIPE_UNKNOWN_KEYS_SQL = """
+WITH k AS (
+  SELECT 'recipe_json' AS table_name, line_id, unnest(list_distinct(json_keys(value))) AS json_key
+  FROM recipe_json WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+  UNION ALL
+  SELECT 'recipe_updates', line_id, unnest(list_distinct(json_keys(value)))
+  FROM recipe_updates WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+)
+SELECT table_name, json_key, count(*) AS lines FROM k
+WHERE json_key NOT IN ('_id', 'name', 'ingredients', 'url', 'image', 'ts', 'cookTime', 'source',
+                       'recipeYield', 'datePublished', 'prepTime', 'description')
+GROUP BY table_name, json_key
+"""

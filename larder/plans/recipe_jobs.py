@@ -36,6 +36,7 @@ from larder.operators.counting import count_by
 from larder.session import scratch_path
 from larder.sources.recipes import good_recipes, read_parsed_recipes, read_recipes, rejected_lines
 from larder.sources.sinks import as_text, key_value_lines, write_once, write_rejects, write_text
+from larder.plans.oracle_views import LINE_COUNT_SQL, RECIPES_CTE
 
 DISH_TERMS = ("tomato", "onion", "salt")
 SEARCH_TERM = "mango"
@@ -230,3 +231,45 @@ def run_recipe_reports(spark: SparkSession, table_dir: str, out_dir: str) -> Dat
 def recipe_reports_entry(spark: SparkSession, table_dir: str) -> DataFrame:
     """All seven reports into a fresh folder under the checkpoint root."""
     return run_recipe_reports(spark, table_dir, scratch_path(spark, "recipe-reports"))
+
+
+# ---------------------------------------------------------------- DuckDB statements of the reports
+
+
+_LC = LINE_COUNT_SQL.format(s="ingredients")
+
+COOK_TIME_COUNTS_SQL = RECIPES_CTE + "SELECT coalesce(cookTime, 'none') AS cook_time, count(*) AS n FROM recipes GROUP BY 1"
+PREP_TIME_COUNTS_SQL = RECIPES_CTE + "SELECT coalesce(prepTime, 'none') AS prep_time, count(*) AS n FROM recipes GROUP BY 1"
+YEAR_COUNTS_SQL = (
+    RECIPES_CTE
+    + "SELECT substring(datePublished, 1, 4) AS year, count(*) AS n FROM recipes "
+    "WHERE length(datePublished) >= 4 GROUP BY 1"
+)
+INGREDIENT_COUNT_HISTOGRAM_SQL = (
+    RECIPES_CTE
+    + f"SELECT CAST({_LC} AS INTEGER) AS n_ingredients, count(*) AS n FROM recipes "
+    "WHERE ingredients IS NOT NULL GROUP BY 1"
+)
+DISH_SEARCH_SQL = (
+    RECIPES_CTE
+    + "SELECT coalesce(name, 'null') || '  ' || coalesce(description, 'null') AS dish FROM recipes "
+    "WHERE contains(ingredients, 'tomato') AND contains(ingredients, 'onion') AND contains(ingredients, 'salt')"
+)
+INGREDIENT_SEARCH_SQL = (
+    RECIPES_CTE
+    + "SELECT name, string_agg(replace(ingredients, chr(10), ';'), '' ORDER BY replace(ingredients, chr(10), ';')) "
+    "AS ingredient_list FROM recipes "
+    f"WHERE ingredients IS NOT NULL AND {_LC} = 5 AND contains(ingredients, 'mango') GROUP BY name"
+)
+LONG_RECIPES_SQL = (
+    RECIPES_CTE
+    + f", kept AS (SELECT coalesce(name, 'null') || '  ' || CAST({_LC} AS VARCHAR) || ' ' AS label, "
+    "replace(ingredients, chr(10), ';') AS l FROM recipes "
+    f"WHERE ingredients IS NOT NULL AND {_LC} > 100) "
+    "SELECT label, string_agg(l, '' ORDER BY l) AS ingredient_list FROM kept GROUP BY label"
+)
+INGREDIENT_FEATURES_SQL = (
+    RECIPES_CTE
+    + f"SELECT line_id, CAST({_LC} AS INTEGER) AS n_ingredients, replace(ingredients, chr(10), ';') AS ingredient_list "
+    "FROM recipes WHERE ingredients IS NOT NULL"
+)

@@ -19,7 +19,11 @@ from larder.sources.sinks import write_rejects
 from larder.sources.tables import read_table
 
 UPSERT_COLUMNS = ["ts_date", "name", "ingredients", "cookTime", "prepTime", "datePublished", "description"]
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp")
+
+
+def _epoch() -> Column:
+    """Stand-in arrival time for crawl lines, which have none."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp")
 
 
 def _version_order() -> list[Column]:
@@ -27,7 +31,7 @@ def _version_order() -> list[Column]:
         F.col("ts_date").isNotNull(),
         F.coalesce(F.col("ts_date"), F.lit(0).cast("long")),
         F.col("from_updates"),
-        F.coalesce(F.col("arrived_at"), _EPOCH),
+        F.coalesce(F.col("arrived_at"), _epoch()),
         F.col("line_id"),
     ]
 
@@ -118,13 +122,13 @@ def recipe_version_history(spark: SparkSession, table_dir: str) -> DataFrame:
     first = versions.groupBy("oid", "ts_date", "value").agg(
         F.min(
             F.struct(
-                F.col("from_updates"), F.coalesce("arrived_at", _EPOCH).alias("_a"), F.col("line_id"),
+                F.col("from_updates"), F.coalesce("arrived_at", _epoch()).alias("_a"), F.col("line_id"),
                 F.col("arrived_at"), F.col("name"), F.col("cookTime"),
             )
         ).alias("f")
     ).select("oid", "ts_date", "f.*").drop("_a")
     w = Window.partitionBy("oid").orderBy(
-        "ts_date", "from_updates", F.coalesce("arrived_at", _EPOCH), "line_id"
+        "ts_date", "from_updates", F.coalesce("arrived_at", _epoch()), "line_id"
     )
     valid_from = F.timestamp_millis("ts_date")
     nxt = F.lead(valid_from).over(w)

@@ -15,6 +15,7 @@ from larder.functions.text import nfc, script_of_first_letter, space_tokens, utf
 from larder.operators.counting import count_by, rank_top
 from larder.sources.sinks import as_text, key_value_lines, write_text
 from larder.sources.tables import read_table
+from larder.plans.oracle_views import UTF16_LENGTH_SQL, WORDS_CTE
 
 
 def _lines(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -139,3 +140,43 @@ def word_length_by_script(spark: SparkSession, table_dir: str) -> DataFrame:
     return w.groupBy(
         script_of_first_letter(F.col("word")).alias("script"), utf16_length(F.col("word")).alias("word_length")
     ).agg(F.count(F.lit(1)).alias("n"))
+
+
+# ---------------------------------------------------------------- DuckDB statements of the reports
+
+
+_LEN16 = UTF16_LENGTH_SQL.format(s="w")
+
+WORD_LENGTH_HISTOGRAM_SQL = WORDS_CTE + f"SELECT CAST({_LEN16} AS INTEGER) AS word_length, count(*) AS n FROM words GROUP BY 1"
+WORD_COUNTS_SQL = WORDS_CTE + "SELECT w AS word, count(*) AS n, count(DISTINCT line_id) AS lines FROM words GROUP BY w"
+LONGEST_WORDS_SQL = (
+    WORDS_CTE
+    + f", c AS (SELECT w AS word, CAST({_LEN16} AS INTEGER) AS len16, count(*) AS n FROM words GROUP BY w) "
+    "SELECT CAST(row_number() OVER (ORDER BY len16 DESC, word) AS INTEGER) AS rank, word, len16, n "
+    "FROM c ORDER BY len16 DESC, word LIMIT 20"
+)
+TEXT_TOKENS_SQL = f"""
+WITH pieces AS (
+  SELECT line_id, unnest(list_filter(string_split(value, ' '), lambda x: x <> '')) AS w,
+         unnest(range(1, len(list_filter(string_split(value, ' '), lambda x: x <> '')) + 1)) AS pos
+  FROM text_lines
+)
+SELECT line_id, CAST(pos AS INTEGER) AS pos, w AS token, CAST({_LEN16} AS INTEGER) AS len16 FROM pieces
+"""
+WORD_BIGRAM_COUNTS_SQL = """
+WITH l AS (SELECT list_filter(string_split(value, ' '), lambda x: x <> '') AS w FROM text_lines),
+p AS (SELECT unnest(list_zip(w[1:len(w) - 1], w[2:])) AS z FROM l WHERE len(w) >= 2)
+SELECT z[1] AS first, z[2] AS second, count(*) AS n FROM p GROUP BY 1, 2
+"""
+TEXT_LINE_PROFILE_SQL = f"""
+WITH l AS (
+  SELECT value, len(list_filter(string_split(value, ' '), lambda x: x <> '')) AS nw,
+         {UTF16_LENGTH_SQL.format(s="value")} AS c16
+  FROM text_lines
+)
+SELECT count(*) AS lines,
+       count(*) FILTER (WHERE regexp_matches(value, '^[ \\t\\x{{00A0}}]*$')) AS blank,
+       CAST(sum(nw) AS BIGINT) AS words, CAST(sum(c16) AS BIGINT) AS chars16,
+       CAST(max(nw) AS INTEGER) AS max_words, count(DISTINCT value) AS distinct_lines
+FROM l
+"""
