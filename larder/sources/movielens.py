@@ -21,8 +21,11 @@ _DIGITS = r"^[0-9]+$"
 _MAX_RATING_SECONDS = 4102444800
 
 
-def _fields(value: Column) -> Column:
-    return F.split(value, "::", -1)
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Adds ``_p``, the '::'-separated fields. The split sits in a
+    one-element explode so that filters on the parsed fields cannot be
+    pushed below it and re-split the line once per field they touch."""
+    return lines.select("*", F.explode(F.array(F.split(F.col("value"), "::", -1))).alias("_p"))
 
 
 def _id32(s: Column) -> Column:
@@ -30,7 +33,8 @@ def _id32(s: Column) -> Column:
 
 
 def parse_movies(lines: DataFrame) -> DataFrame:
-    p = _fields(F.col("value"))
+    lines = _with_fields(lines)
+    p = F.col("_p")
     movie_id = _id32(F.get(p, 0))
     good = (F.size(p) == 3) & movie_id.isNotNull()
     genres = F.filter(F.split(F.get(p, 2), r"\|", -1), lambda g: g != "")
@@ -45,7 +49,8 @@ def parse_movies(lines: DataFrame) -> DataFrame:
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
-    p = _fields(F.col("value"))
+    lines = _with_fields(lines)
+    p = F.col("_p")
     user_id, movie_id = _id32(F.get(p, 0)), _id32(F.get(p, 1))
     rating = F.when(F.get(p, 2).rlike(r"^[0-9]+$"), F.get(p, 2).try_cast("int"))
     seconds = F.when(F.get(p, 3).rlike(r"^[0-9]+$"), F.get(p, 3).try_cast("long"))
@@ -69,7 +74,8 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
 
 
 def parse_users(lines: DataFrame) -> DataFrame:
-    p = _fields(F.col("value"))
+    lines = _with_fields(lines)
+    p = F.col("_p")
     user_id = _id32(F.get(p, 0))
     age = F.when(F.get(p, 2).rlike(_DIGITS), F.get(p, 2).try_cast("int"))
     occupation = F.when(F.get(p, 3).rlike(_DIGITS), F.get(p, 3).try_cast("int"))
