@@ -53,3 +53,27 @@ def odd(data_root) -> str:
 def tmp_tables(tmp_path):
     """A fresh folder for tables a test builds itself."""
     return str(tmp_path)
+
+
+def write_tables(spark, folder: str, tables: dict) -> str:
+    """Write ``{name: [line, ...]}`` as line tables ``(line_id, value)`` (or
+    ``{name: [(line_id, arrived_at, value), ...]}`` for an update feed)
+    under ``folder``; returns the folder."""
+    for name, rows in tables.items():
+        if rows and isinstance(rows[0], tuple):
+            df = spark.createDataFrame(rows, "line_id BIGINT, arrived_at TIMESTAMP, value STRING")
+        else:
+            df = spark.createDataFrame(list(enumerate(rows)), "line_id BIGINT, value STRING")
+        df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def read_text_parts(folder: str) -> list[str]:
+    """Lines of a text output folder in part-file order (the written order)."""
+    import glob
+
+    return [
+        line
+        for f in sorted(glob.glob(f"{folder}/part-*"))
+        for line in open(f, encoding="utf-8").read().splitlines()
+    ]
