@@ -9,6 +9,7 @@ from larder.operators.sparse import (
     hot_keys,
     sparse_multiply,
     sparse_partial_products,
+    symmetric_gram,
 )
 
 __all__ = [
@@ -21,5 +22,6 @@ __all__ = [
     "rank_top_per_group",
     "sparse_multiply",
     "sparse_partial_products",
+    "symmetric_gram",
     "tagged_union",
 ]

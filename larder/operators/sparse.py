@@ -47,19 +47,39 @@ def hot_keys(
     )
 
 
-def _gridded_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+def _gridded_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame, condition=None) -> DataFrame:
+    """Join ``left`` and ``right`` on ``key``: keys in ``hot`` through the grid,
+    all other keys through a plain equi-join. ``condition(l, r)`` is an
+    optional extra join predicate over the two aliased sides."""
     grid = F.broadcast(hot)
-    lrow = left.join(grid, key, "left").select(
+    lf = left.join(grid, key, "left")
+    rf = right.join(grid, key, "left")
+    cold_l = lf.where(F.col("_ls").isNull()).select(*left.columns)
+    cold_r = rf.where(F.col("_ls").isNull()).select(*right.columns)
+    hot_l = lf.where(F.col("_ls").isNotNull()).select(
         *left.columns,
-        F.pmod(F.xxhash64(*left.columns), F.coalesce(F.col("_ls"), F.lit(1))).alias("_a"),
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_rs"), F.lit(1)) - 1)).alias("_b"),
+        F.pmod(F.xxhash64(*left.columns), F.col("_ls")).alias("_a"),
+        F.explode(F.sequence(F.lit(0), F.col("_rs") - 1)).alias("_b"),
     )
-    rrow = right.join(grid, key, "left").select(
+    hot_r = rf.where(F.col("_ls").isNotNull()).select(
         *right.columns,
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_ls"), F.lit(1)) - 1)).alias("_a"),
-        F.pmod(F.xxhash64(*right.columns), F.coalesce(F.col("_rs"), F.lit(1))).alias("_b"),
+        F.explode(F.sequence(F.lit(0), F.col("_ls") - 1)).alias("_a"),
+        F.pmod(F.xxhash64(*right.columns), F.col("_rs")).alias("_b"),
     )
-    return lrow.alias("l").join(rrow.alias("r"), [key, "_a", "_b"])
+
+    def join(l: DataFrame, r: DataFrame, keys: list[str]) -> DataFrame:
+        l, r = l.alias("l"), r.alias("r")
+        cond = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys]
+        if condition is not None:
+            cond.append(condition(F.col, "l", "r"))
+        return l.join(r, cond)
+
+    out_cols = [F.col(f"l.{c}").alias(f"l_{c}") for c in left.columns] + [
+        F.col(f"r.{c}").alias(f"r_{c}") for c in right.columns
+    ]
+    cold = join(cold_l, cold_r, [key]).select(*out_cols)
+    hotj = join(hot_l, hot_r, [key, "_a", "_b"]).select(*out_cols)
+    return cold.unionAll(hotj)
 
 
 def sparse_partial_products(
@@ -67,24 +87,29 @@ def sparse_partial_products(
     right: DataFrame,
     pairs_per_task: int = PAIRS_PER_TASK,
     carry: tuple[str, ...] = (),
+    upper_only: bool = False,
 ) -> DataFrame:
     """Every product ``(i, k, v)`` of a left entry ``(i, j, v)`` and a right
     entry ``(j, k, v)`` with equal ``j``, unsummed; ``v`` keeps the inputs'
     type (two FLOATs give a 32-bit product). Left columns named in
-    ``carry`` are passed through to each product."""
+    ``carry`` are passed through to each product. With ``upper_only``, only
+    pairs with ``i < k`` are produced (for symmetric products)."""
     a = left.select("i", "j", "v", *carry)
     b = right.select("j", "k", "v")
     hot = hot_keys(a, b, "j", pairs_per_task)
-    joined = _gridded_join(a, b, "j", hot)
+    cond = (lambda col, l, r: col(f"{l}.i") < col(f"{r}.k")) if upper_only else None
+    joined = _gridded_join(a, b, "j", hot, cond)
     return joined.select(
-        F.col("l.i").alias("i"),
-        F.col("r.k").alias("k"),
-        (F.col("l.v") * F.col("r.v")).alias("v"),
-        *[F.col(f"l.{c}").alias(c) for c in carry],
+        F.col("l_i").alias("i"),
+        F.col("r_k").alias("k"),
+        (F.col("l_v") * F.col("r_v")).alias("v"),
+        *[F.col(f"l_{c}").alias(c) for c in carry],
     )
 
 
-def sparse_multiply(left: DataFrame, right: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+def sparse_multiply(
+    left: DataFrame, right: DataFrame, pairs_per_task: int = PAIRS_PER_TASK, upper_only: bool = False
+) -> DataFrame:
     """The product ``C = A x B``: one row ``(i, k, v DOUBLE)`` per cell with at
     least one partial product, ``v`` the double sum of the 32-bit products.
 
@@ -92,12 +117,25 @@ def sparse_multiply(left: DataFrame, right: DataFrame, pairs_per_task: int = PAI
     one row per cell and task is shuffled.
     """
     return (
-        sparse_partial_products(left, right, pairs_per_task)
+        sparse_partial_products(left, right, pairs_per_task, upper_only=upper_only)
         .groupBy("i", "k")
         .agg(F.sum(F.col("v").cast("double")).alias("v"), F.count(F.lit(1)).alias("pairs"))
     )
 
 
+def symmetric_gram(m: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Off-diagonal cells of ``M^T M`` for ``m(i, j, v)`` (rows ``i`` paired
+    through a shared ``j``): ``(i, k, v, pairs)`` for ``i != k``.
+
+    The product is symmetric, so only the ``i < k`` triangle is joined and
+    summed, and its mirror image is added afterwards: half the pairs.
+    """
+    right = m.select("j", F.col("i").alias("k"), "v")
+    upper = sparse_multiply(m, right, pairs_per_task, upper_only=True)
+    lower = upper.select(F.col("k").alias("i"), F.col("i").alias("k"), "v", "pairs")
+    return upper.unionByName(lower)
+
+
 def gram_matrix(right: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """``B^T B`` of a ``(j, k, v)`` matrix: ``(k1, k2, v DOUBLE)`` per column pair
     sharing a row, through the same skew-aware join."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.counting import rank_top_per_group
 from larder.operators.latest import latest_per_key
-from larder.operators.sparse import sparse_multiply
+from larder.operators.sparse import symmetric_gram
 from larder.operators.union import tagged_union
 from larder.functions.text import blank
 from larder.sources.movielens import (
@@ -302,9 +302,9 @@ def _co_rated(current: DataFrame, value) -> DataFrame:
     pair, the sum over shared users, via the skew-aware sparse product
     (users are the middle key, so a very active user is spread over a grid
     of tasks instead of emitting all its pairs from one)."""
-    m = current.select(F.col("movie_id").alias("i"), F.col("user_id").alias("j"), value.alias("v"))
-    right = m.select("j", F.col("i").alias("k"), "v")
-    return sparse_multiply(m, right).where(F.col("i") != F.col("k"))
+    # The product reads its input several times; stage it once.
+    m = current.select(F.col("movie_id").alias("i"), F.col("user_id").alias("j"), value.alias("v")).checkpoint()
+    return symmetric_gram(m)
 
 
 def movie_cooccurrence_top(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
