@@ -439,3 +439,30 @@ LATE_RATING_LINES_SQL = (
     "SELECT line_id, user_id, ts, newest_before, CAST(epoch(newest_before) - epoch(ts) AS BIGINT) AS lag_seconds "
     "FROM w WHERE epoch(newest_before) - epoch(ts) > 86400"
 )
+TOP_MOVIES_BY_GENRE_SQL = (
+    RATINGS_CTE
+    + ", s AS (SELECT movie_id, count(*) AS ratings, avg(rating) AS mean_rating FROM current GROUP BY movie_id "
+    "HAVING count(*) >= 20), g AS (SELECT DISTINCT movie_id, title, unnest(genres) AS genre FROM movies) "
+    "SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title, ratings, mean_rating FROM ("
+    "SELECT g.genre, s.movie_id, g.title, s.ratings, s.mean_rating, row_number() OVER (PARTITION BY g.genre "
+    "ORDER BY s.mean_rating DESC, s.ratings DESC, s.movie_id) AS rank FROM s JOIN g USING (movie_id)) WHERE rank <= 10"
+)
+GENRE_MONTHLY_TREND_SQL = (
+    RATINGS_CTE
+    + ", g AS (SELECT DISTINCT movie_id, unnest(genres) AS genre FROM movies), "
+    "m AS (SELECT genre, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS ratings, sum(rating) AS s "
+    "FROM current JOIN g USING (movie_id) GROUP BY 1, 2) "
+    "SELECT genre, month, ratings, s / ratings AS mean_rating, "
+    "(SELECT sum(x.s) / sum(x.ratings) FROM m x WHERE x.genre = m.genre AND x.month <= m.month "
+    "AND x.month >= m.month - INTERVAL 2 MONTH) AS trailing_mean FROM m"
+)
+RATING_SESSIONS_SQL = (
+    RATINGS_CTE
+    + ", raw AS (SELECT line_id, value, string_split(value, '::') AS f FROM ratings_dat), "
+    "d AS (SELECT r.* FROM ratings r JOIN (SELECT min(line_id) AS line_id FROM raw GROUP BY value) USING (line_id)), "
+    "g AS (SELECT *, CASE WHEN epoch(ts) - epoch(lag(ts) OVER (PARTITION BY user_id ORDER BY ts, line_id)) <= 1800 "
+    "THEN 0 ELSE 1 END AS new FROM d), "
+    "s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY ts, line_id ROWS UNBOUNDED PRECEDING) AS sid FROM g) "
+    "SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS ratings, avg(rating) AS mean_rating "
+    "FROM s GROUP BY user_id, sid"
+)

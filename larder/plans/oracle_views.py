@@ -120,3 +120,25 @@ users AS (
     SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY line_id DESC) AS rn FROM user_lines) WHERE rn = 1
 )
 """
+
+# Good lines of both recipe tables with their source and arrival time.
+RECIPE_VERSIONS_CTE = (
+    GOOD_RECIPES_CTE.replace("{table}", "recipe_json")
+    .replace("WITH good_lines AS", "WITH crawl_good AS")
+    .replace("recipes AS (", "crawl AS (")
+    .replace("FROM good_lines", "FROM crawl_good")
+    + ", "
+    + GOOD_RECIPES_CTE.replace("{table}", "recipe_updates")
+    .replace("WITH good_lines AS", "update_good AS")
+    .replace("recipes AS (", "updates AS (")
+    .replace("FROM good_lines", "FROM update_good")
+    .replace("SELECT line_id, value,", "SELECT line_id, value, CAST(arrived_at AS TIMESTAMP) AS arrived_at,")
+    + """, candidates AS (
+  SELECT line_id, value, oid, ts_date, name, ingredients, cookTime, prepTime, datePublished, description,
+         false AS from_updates, NULL::TIMESTAMP AS arrived_at FROM crawl WHERE oid IS NOT NULL
+  UNION ALL
+  SELECT line_id, value, oid, ts_date, name, ingredients, cookTime, prepTime, datePublished, description,
+         true, arrived_at FROM updates WHERE oid IS NOT NULL
+)
+"""
+)

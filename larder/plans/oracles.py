@@ -7,7 +7,16 @@ their own names (``recipe_json``, ``text_lines``, ``matrix_lines``,
 
 from __future__ import annotations
 
-from larder.plans import matrix_jobs, movie_jobs, recipe_analytics, recipe_jobs, text_jobs
+from larder.plans import (
+    matrix_jobs,
+    movie_jobs,
+    rating_model,
+    recipe_analytics,
+    recipe_jobs,
+    recipe_versions,
+    text_jobs,
+)
+from larder.streaming import jobs as streaming_jobs
 
 
 def oracle_queries() -> dict[str, str]:
@@ -57,4 +66,16 @@ def oracle_queries() -> dict[str, str]:
         "reviews_tagged_union_job": movie_jobs.REVIEWS_TAGGED_UNION_SQL,
         "user_genre_profile": movie_jobs.USER_GENRE_PROFILE_SQL,
         "late_rating_lines": movie_jobs.LATE_RATING_LINES_SQL,
+        "top_movies_by_genre": movie_jobs.TOP_MOVIES_BY_GENRE_SQL,
+        "genre_monthly_trend": movie_jobs.GENRE_MONTHLY_TREND_SQL,
+        "rating_sessions": movie_jobs.RATING_SESSIONS_SQL,
+        "ratings_daily_stream": streaming_jobs.RATINGS_DAILY_SQL,
+        "movie_mean_baseline": rating_model.MOVIE_MEAN_BASELINE_SQL,
+        "top_words": text_jobs.TOP_WORDS_SQL,
+        "word_length_stream": streaming_jobs.WORD_LENGTH_STREAM_SQL,
+        "cook_time_stream": streaming_jobs.COOK_TIME_STREAM_SQL,
+        "recipe_current_versions": recipe_versions.CURRENT_VERSIONS_SQL,
+        "recipe_upsert": recipe_versions.UPSERT_SQL,
+        "late_updates_report": recipe_versions.LATE_UPDATES_SQL,
+        "recipe_version_history": recipe_versions.VERSION_HISTORY_SQL,
     }

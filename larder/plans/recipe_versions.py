@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators.latest import latest_per_key
+from larder.plans.oracle_views import RECIPE_VERSIONS_CTE, RECIPES_CTE
 from larder.sources.recipes import parse_recipe_lines, read_recipes, rejected_lines
 from larder.sources.sinks import write_rejects
 from larder.sources.tables import read_table
@@ -162,3 +163,39 @@ def late_updates_report(spark: SparkSession, table_dir: str) -> DataFrame:
     return seen.where(newest > F.col("ts_date")).select(
         "line_id", "oid", "ts_date", newest.alias("newest_seen"), (newest - F.col("ts_date")).alias("lag_ms")
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements of the reports
+
+CURRENT_VERSIONS_SQL = (
+    RECIPES_CTE
+    + "SELECT oid, line_id, ts_date, name, ingredients, cookTime, prepTime, datePublished, versions FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY oid ORDER BY ts_date DESC NULLS LAST, line_id DESC) AS rn, "
+    "count(*) OVER (PARTITION BY oid) AS versions FROM recipes WHERE oid IS NOT NULL) WHERE rn = 1"
+)
+UPSERT_SQL = (
+    RECIPE_VERSIONS_CTE
+    + "SELECT oid, ts_date, name, ingredients, cookTime, prepTime, datePublished, description, from_updates FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY oid ORDER BY ts_date DESC NULLS LAST, from_updates DESC, "
+    "arrived_at DESC NULLS LAST, line_id DESC) AS rn FROM candidates) WHERE rn = 1"
+)
+LATE_UPDATES_SQL = (
+    RECIPE_VERSIONS_CTE
+    + ", u AS (SELECT line_id, oid, ts_date, arrived_at FROM updates WHERE oid IS NOT NULL AND ts_date IS NOT NULL), "
+    "s AS (SELECT u.*, max(ts_date) OVER (PARTITION BY oid ORDER BY arrived_at, line_id "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max, "
+    "(SELECT max(c.ts_date) FROM crawl c WHERE c.oid = u.oid) AS crawl_max FROM u), "
+    "n AS (SELECT *, CASE WHEN prev_max IS NULL THEN crawl_max WHEN crawl_max IS NULL THEN prev_max "
+    "ELSE greatest(prev_max, crawl_max) END AS newest FROM s) "
+    "SELECT line_id, oid, ts_date, newest AS newest_seen, newest - ts_date AS lag_ms FROM n WHERE newest > ts_date"
+)
+VERSION_HISTORY_SQL = (
+    RECIPE_VERSIONS_CTE
+    + ", firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY oid, ts_date, value "
+    "ORDER BY from_updates, arrived_at NULLS FIRST, line_id) AS rn FROM candidates WHERE ts_date IS NOT NULL) "
+    "WHERE rn = 1), "
+    "o AS (SELECT *, make_timestamp(ts_date * 1000) AS valid_from, lead(make_timestamp(ts_date * 1000)) OVER ("
+    "PARTITION BY oid ORDER BY ts_date, from_updates, arrived_at NULLS FIRST, line_id) AS valid_to FROM firsts) "
+    "SELECT oid, line_id, CASE WHEN from_updates THEN 'recipe_updates' ELSE 'recipe_json' END AS source_table, "
+    "valid_from, valid_to, valid_to IS NULL AS is_current, name, cookTime FROM o"
+)

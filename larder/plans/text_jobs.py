@@ -180,3 +180,9 @@ SELECT count(*) AS lines,
        CAST(max(nw) AS INTEGER) AS max_words, count(DISTINCT value) AS distinct_lines
 FROM l
 """
+TOP_WORDS_SQL = (
+    WORDS_CTE
+    + ", c AS (SELECT lower(nfc_normalize(w)) AS word, count(*) AS n FROM words GROUP BY 1) "
+    "SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n FROM c "
+    "ORDER BY n DESC, word LIMIT 100"
+)

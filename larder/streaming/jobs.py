@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.text import blank, space_tokens, utf16_length
+from larder.plans.oracle_views import RATINGS_CTE
+from larder.plans.recipe_jobs import COOK_TIME_COUNTS_SQL
 from larder.plans.recipe_versions import upsert_batch
+from larder.plans.text_jobs import WORD_LENGTH_HISTOGRAM_SQL
 from larder.session import scratch_path
 from larder.sources.movielens import bad_lines, parse_ratings, ratings_table
 from larder.sources.recipes import parse_recipe_lines
@@ -168,3 +171,15 @@ def run_recipe_upsert_stream(
         .start()
     )
     q.awaitTermination()
+
+
+# ---------------------------------------------------------------- DuckDB statements of the final results
+
+# Each stream ends equal to the batch computation over the whole feed.
+COOK_TIME_STREAM_SQL = COOK_TIME_COUNTS_SQL.replace("recipe_json", "recipe_updates")
+WORD_LENGTH_STREAM_SQL = WORD_LENGTH_HISTOGRAM_SQL
+RATINGS_DAILY_SQL = (
+    RATINGS_CTE
+    + "SELECT CAST(ts AS DATE) AS day, count(*) AS ratings, avg(rating) AS mean_rating, "
+    "count(DISTINCT user_id) AS users FROM ratings GROUP BY 1"
+)

@@ -5,13 +5,22 @@ from __future__ import annotations
 
 import pytest
 
-from larder.plans import matrix_jobs, movie_jobs, recipe_analytics, recipe_jobs, text_jobs
+from larder.plans import (
+    matrix_jobs,
+    movie_jobs,
+    rating_model,
+    recipe_analytics,
+    recipe_jobs,
+    recipe_versions,
+    text_jobs,
+)
 from larder.plans.oracles import oracle_queries
+from larder.streaming import jobs as streaming_jobs
 from tests.compare import assert_same_bag, duck
 
 SPARK_QUERIES = {
     name: getattr(mod, name)
-    for mod in (recipe_jobs, recipe_analytics, text_jobs, matrix_jobs, movie_jobs)
+    for mod in (recipe_jobs, recipe_analytics, text_jobs, matrix_jobs, movie_jobs, recipe_versions, rating_model, streaming_jobs)
     for name in dir(mod)
     if name in oracle_queries()
 }
