@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.counting import rank_top_per_group
 from larder.operators.latest import latest_per_key
+from larder.operators.running import running_max
 from larder.operators.sparse import symmetric_gram
 from larder.operators.union import tagged_union
 from larder.functions.text import blank
@@ -339,29 +340,45 @@ def movie_similarity_cosine(spark: SparkSession, table_dir: str, k: int = 10) ->
 
 def late_rating_lines(spark: SparkSession, table_dir: str, slack_seconds: int = 86400) -> DataFrame:
     """Good lines older than the newest earlier line of the same user by
-    more than ``slack_seconds``."""
+    more than ``slack_seconds``. The running maximum is cut into blocks of
+    line ids, so one very active user is spread over many tasks."""
     r = read_ratings(spark, table_dir)
-    w = Window.partitionBy("user_id").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
-    with_prev = r.withColumn("newest_before", F.max("ts").over(w))
-    lag = F.unix_timestamp("newest_before") - F.unix_timestamp("ts")
+    secs = F.unix_timestamp("ts")
+    with_prev = running_max(
+        r, ["user_id"], [F.col("line_id")], F.floor(F.col("line_id") / LINE_BLOCK), secs, "_before"
+    )
+    lag = F.col("_before") - secs
     return with_prev.where(lag > slack_seconds).select(
-        "line_id", "user_id", "ts", "newest_before", lag.cast("long").alias("lag_seconds")
+        "line_id", "user_id", "ts", F.timestamp_seconds("_before").alias("newest_before"), lag.cast("long").alias("lag_seconds")
     )
 
 
+LINE_BLOCK = 1 << 16
+SESSION_BUCKET_SECONDS = 7 * 86400
+
+
 def sessions_of(ratings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Per user, runs of ratings whose gaps stay within ``gap_seconds``."""
-    w = Window.partitionBy("user_id").orderBy("ts", "line_id")
+    """Per user, runs of ratings whose gaps stay within ``gap_seconds``.
+
+    A rating opens a session when the newest earlier rating of its user is
+    more than ``gap_seconds`` older (or there is none); every rating then
+    belongs to the latest session opened at or before it. Both steps are
+    running maxima over time, cut into weekly buckets so that a user with a
+    very long history is spread over many tasks.
+    """
     secs = F.unix_timestamp("ts")
-    flagged = ratings.withColumn(
-        "_new", F.coalesce((secs - F.lag(secs).over(w)) > gap_seconds, F.lit(True)).cast("int")
-    ).withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return flagged.groupBy("user_id", "_session").agg(
+    order = [F.col("ts"), F.col("line_id")]
+    bucket = F.floor(secs / SESSION_BUCKET_SECONDS)
+    prev = running_max(ratings, ["user_id"], order, bucket, secs, "_prev")
+    opens = F.col("_prev").isNull() | ((secs - F.col("_prev")) > gap_seconds)
+    flagged = prev.withColumn("_open", F.when(opens, secs))
+    owned = running_max(flagged, ["user_id"], order, bucket, F.col("_open"), "_start", inclusive=True)
+    return owned.groupBy("user_id", "_start").agg(
         F.min("ts").alias("session_start"),
         F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("ratings"),
         F.avg("rating").alias("mean_rating"),
-    ).drop("_session")
+    ).drop("_start")
 
 
 def rating_sessions(spark: SparkSession, table_dir: str) -> DataFrame:

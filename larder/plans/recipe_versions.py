@@ -10,10 +10,11 @@ same result, which is what makes the upsert safe to run incrementally.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.latest import latest_per_key
+from larder.operators.running import running_max
 from larder.plans.oracle_views import RECIPE_VERSIONS_CTE, RECIPES_CTE
 from larder.sources.recipes import parse_recipe_lines, read_recipes, rejected_lines
 from larder.sources.sinks import write_rejects
@@ -128,18 +129,24 @@ def recipe_version_history(spark: SparkSession, table_dir: str) -> DataFrame:
             )
         ).alias("f")
     ).select("oid", "ts_date", "f.*").drop("_a")
-    w = Window.partitionBy("oid").orderBy(
-        "ts_date", "from_updates", F.coalesce("arrived_at", _epoch()), "line_id"
-    )
-    valid_from = F.timestamp_millis("ts_date")
-    nxt = F.lead(valid_from).over(w)
-    return first.select(
+    # valid_to is the next version's date. Dates never decrease along the
+    # version order, so it is the smallest date among later versions: a
+    # running maximum of the negated date in reverse order, cut into daily
+    # buckets so a recipe with very many versions spans many tasks.
+    rev = [
+        F.col("ts_date").desc(), F.col("from_updates").desc(),
+        F.coalesce("arrived_at", _epoch()).desc(), F.col("line_id").desc(),
+    ]
+    day = -F.floor(F.col("ts_date") / 86_400_000)
+    chained = running_max(first, ["oid"], rev, day, -F.col("ts_date"), "_neg_next")
+    nxt = F.timestamp_millis(-F.col("_neg_next"))
+    return chained.select(
         "oid",
         "line_id",
         F.when(F.col("from_updates"), "recipe_updates").otherwise("recipe_json").alias("source_table"),
-        valid_from.alias("valid_from"),
+        F.timestamp_millis("ts_date").alias("valid_from"),
         nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        F.col("_neg_next").isNull().alias("is_current"),
         "name",
         "cookTime",
     )
@@ -157,8 +164,12 @@ def late_updates_report(spark: SparkSession, table_dir: str) -> DataFrame:
     up = read_recipes(spark, table_dir, "recipe_updates").where(
         F.col("oid").isNotNull() & F.col("ts_date").isNotNull()
     )
-    w = Window.partitionBy("oid").orderBy("arrived_at", "line_id").rowsBetween(Window.unboundedPreceding, -1)
-    seen = up.withColumn("_prev_max", F.max("ts_date").over(w)).join(crawl_max, "oid", "left")
+    # Running maximum per recipe in arrival order, cut into hours of arrival
+    # so a very hot recipe is spread over many tasks.
+    hour = F.floor(F.unix_micros("arrived_at") / 3_600_000_000)
+    seen = running_max(
+        up, ["oid"], [F.col("arrived_at"), F.col("line_id")], hour, F.col("ts_date"), "_prev_max"
+    ).join(crawl_max, "oid", "left")
     newest = F.greatest(F.col("_prev_max"), F.col("_crawl_max"))
     return seen.where(newest > F.col("ts_date")).select(
         "line_id", "oid", "ts_date", newest.alias("newest_seen"), (newest - F.col("ts_date")).alias("lag_ms")
