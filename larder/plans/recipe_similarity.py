@@ -78,7 +78,8 @@ def similar_set_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> DataFram
 def recipe_near_duplicates(spark: SparkSession, table_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """``(oid_a, oid_b, jaccard)`` for distinct recipe ids with a line each
     whose ingredient sets reach ``threshold``; ``jaccard`` is the largest."""
-    sets = ingredient_sets(spark, table_dir)
+    # Both the signatures and the id fan-out read the sets: stage them once.
+    sets = ingredient_sets(spark, table_dir).checkpoint()
     members = sets.select("set_id", "oid").distinct()
     set_pairs = similar_set_pairs(sets, threshold)
     # Fan out each similar set pair to the ids carrying each set.

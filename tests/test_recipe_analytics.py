@@ -171,3 +171,44 @@ def test_quantity_parse(spark, tmp_tables):
         (None, None, None, "salt", "optional"),
         ("3/4", 0.75, "teaspoon", "salt", None),
     ]
+
+
+def test_text_and_rating_sketches_within_bounds(spark, sf001):
+    from larder.plans import movie_jobs, text_jobs
+    from larder.functions.text import space_tokens, utf16_length
+    from pyspark.sql import functions as F
+
+    words = spark.read.parquet(f"{sf001}/text_lines.parquet").select(F.explode(space_tokens(F.col("value"))).alias("w"))
+    exact = words.agg(F.count(F.lit(1)), F.countDistinct("w")).first()
+    got = text_jobs.distinct_words_approx(spark, sf001).first()
+    assert got.words == exact[0] and abs(got.distinct_words - exact[1]) <= 0.02 * exact[1]
+    lens = sorted(r[0] for r in words.select(utf16_length(F.col("w"))).collect())
+    n = len(lens)
+    for q, value in text_jobs.word_length_quantiles_approx(spark, sf001).collect():
+        lo = sum(1 for x in lens if x < value)
+        hi = sum(1 for x in lens if x <= value)
+        assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+    cur = movie_jobs._current(spark, sf001)
+    counts = sorted(r[1] for r in cur.groupBy("movie_id").count().collect())
+    users = cur.select("user_id").distinct().count()
+    d = movie_jobs.movie_rating_distribution_approx(spark, sf001).first()
+    m = len(counts)
+    assert d.movies == m and abs(d.raters - users) <= 0.02 * users
+    for q, value in ((0.5, d.median_count), (0.9, d.p90_count)):
+        lo = sum(1 for x in counts if x < value)
+        hi = sum(1 for x in counts if x <= value)
+        assert lo - 0.01 * m <= q * m <= hi + 0.01 * m
+
+
+def test_distinct_names_per_year(spark, sf001, good):
+    names = collections.defaultdict(set)
+    lines = collections.Counter()
+    for r in good:
+        if r.datePublished is not None and len(r.datePublished) >= 4:
+            y = r.datePublished[:4]
+            lines[y] += 1
+            if r.name is not None:
+                names[y].add(r.name)
+    for r in A.distinct_names_per_year_approx(spark, sf001).collect():
+        assert r.recipes == lines[r.year]
+        assert abs(r.names - len(names[r.year])) <= 0.03 * len(names[r.year])
