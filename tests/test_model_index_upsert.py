@@ -4,7 +4,6 @@ and lookup, and the streaming upsert."""
 from __future__ import annotations
 
 import pyarrow.parquet as pq
-import pytest
 
 from larder.plans import rating_model as RM
 from larder.plans import recipe_analytics as A

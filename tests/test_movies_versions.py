@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from larder.plans import movie_jobs as M
 from larder.plans import recipe_versions as V
 from larder.plans.rating_model import split_ratings
-from larder.sources.movielens import parse_ratings, ratings_table, read_ratings
+from larder.sources.movielens import read_ratings
 from larder.sources.tables import read_table
 from tests.compare import assert_same_bag
 from tests.conftest import write_tables

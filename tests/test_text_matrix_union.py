@@ -8,7 +8,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from larder.operators.sparse import sparse_multiply, sparse_partial_products
 from larder.plans import matrix_jobs, movie_jobs, text_jobs
