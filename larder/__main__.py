@@ -49,6 +49,9 @@ JOBS = {
     "ratings_daily_stream": lambda s, a: streaming.run_ratings_daily_stream(
         s, a.feed, f"{a.out}/days", f"{a.out}/_state", f"{a.out}/_checkpoint"
     ),
+    "rating_sessions_stream": lambda s, a: streaming.run_rating_sessions_stream(
+        s, a.feed, f"{a.out}/sessions", f"{a.out}/_state", f"{a.out}/_checkpoint"
+    ),
     "ratings_load_stream": lambda s, a: streaming.run_ratings_load_stream(
         s, a.feed, f"{a.out}/ratings", f"{a.out}/rejects", f"{a.out}/_checkpoint"
     ),

@@ -381,14 +381,18 @@ def sessions_of(ratings: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     ).drop("_start")
 
 
-def rating_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Rating sessions per user, exact repeated lines counted once."""
-    parsed = parse_ratings(read_table(spark, table_dir, "ratings_dat")).where("good")
-    dedup = parsed.groupBy("value").agg(
+def distinct_rating_lines(good_lines: DataFrame) -> DataFrame:
+    """Good rating lines with exact repeats removed (the first line kept)."""
+    return good_lines.groupBy("value").agg(
         F.min("line_id").alias("line_id"), F.first("user_id").alias("user_id"),
         F.first("rating").alias("rating"), F.first("ts").alias("ts"),
     )
-    return sessions_of(dedup)
+
+
+def rating_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rating sessions per user, exact repeated lines counted once."""
+    parsed = parse_ratings(read_table(spark, table_dir, "ratings_dat")).where("good")
+    return sessions_of(distinct_rating_lines(parsed))
 
 
 # ---------------------------------------------------------------- DuckDB statements of the reports

@@ -126,7 +126,7 @@ def text_line_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     )
     return lines.agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("value").rlike("^[ \t ]*$"), 1)).alias("blank"),
+        F.count(F.when(F.col("value").rlike("^[ \t\u00a0]*$"), 1)).alias("blank"),
         F.sum("nw").cast("long").alias("words"),
         F.sum("c16").cast("long").alias("chars16"),
         F.max("nw").cast("int").alias("max_words"),

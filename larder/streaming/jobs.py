@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.text import space_tokens, utf16_length
+from larder.plans.movie_jobs import distinct_rating_lines, sessions_of
 from larder.plans.oracle_views import RATINGS_CTE
 from larder.plans.recipe_jobs import COOK_TIME_COUNTS_SQL
 from larder.plans.recipe_versions import upsert_batch
@@ -134,6 +135,30 @@ def ratings_daily_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+# ---------------------------------------------------------------- sessions
+
+
+def session_partials(batch: DataFrame) -> DataFrame:
+    """The good rating lines of one batch, as needed to rebuild sessions."""
+    return parse_ratings(batch).where("good").select("line_id", "value", "user_id", "rating", "ts")
+
+
+def combine_sessions(partials: DataFrame) -> DataFrame:
+    return sessions_of(distinct_rating_lines(partials))
+
+
+def run_rating_sessions_stream(
+    spark: SparkSession, feed_dir: str, out_dir: str, state_dir: str, checkpoint_dir: str, name: str = "ratings_dat"
+) -> None:
+    """Rating sessions over a rating feed, republished after every batch.
+
+    A late line can join or split sessions already published, so sessions
+    are rebuilt from every good line kept in the state; the result is the
+    same as the batch job over the lines seen so far.
+    """
+    run_partials(stream_table(spark, feed_dir, name, LINES), session_partials, combine_sessions, state_dir, out_dir, checkpoint_dir)
+
+
 # ---------------------------------------------------------------- loads and upserts
 
 

@@ -88,3 +88,17 @@ def test_ratings_load_stream_loads_each_line_once(spark, sf001, feed, tmp_path):
     total = spark.read.parquet(src).count()
     assert loaded.count() + spark.read.parquet(rej).count() == total
     assert loaded.select("line_id").distinct().count() == loaded.count()
+
+
+def test_rating_sessions_stream_equals_batch(spark, sf001, feed, tmp_path):
+    from larder.plans.movie_jobs import rating_sessions
+
+    out, state, ck = str(tmp_path / "out"), str(tmp_path / "state"), str(tmp_path / "ck")
+    src = f"{sf001}/ratings_dat.parquet"
+    land(src, feed, "ratings_dat", range(0, 3))
+    S.run_rating_sessions_stream(spark, feed, out, state, ck)
+    land(src, feed, "ratings_dat", range(3, 4))
+    S.run_rating_sessions_stream(spark, feed, out, state, ck)
+    expected = rating_sessions(spark, sf001)
+    got = spark.read.parquet(out)
+    assert_same_bag(got.select(*expected.columns).collect(), expected.collect())
