@@ -13,7 +13,7 @@ from larder.functions.text import (
     space_tokens,
     utf16_length,
 )
-from larder.functions.durations import duration_minutes
+from larder.functions.durations import duration_minutes, utc_date, utc_hour_start
 
 __all__ = [
     "blank",
@@ -25,5 +25,7 @@ __all__ = [
     "normalise_text",
     "script_of_first_letter",
     "space_tokens",
+    "utc_date",
+    "utc_hour_start",
     "utf16_length",
 ]

@@ -1,4 +1,4 @@
-"""ISO-8601 style durations such as PT1H30M, PT600S or P0DT1H5M."""
+"""ISO-8601 style durations (PT1H30M, PT600S, P0DT1H5M) and UTC calendar units."""
 
 from __future__ import annotations
 
@@ -23,3 +23,13 @@ def duration_minutes(c: Column) -> Column:
 
     seconds = part(1) * 86400 + part(2) * 3600 + part(3) * 60 + part(4)
     return F.when(ok, seconds / F.lit(60.0))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour_start(ts: Column) -> Column:
+    """The start of the UTC hour holding a timestamp."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

@@ -19,6 +19,7 @@ from larder.operators.latest import latest_per_key
 from larder.operators.running import running_max
 from larder.operators.sparse import symmetric_gram
 from larder.operators.union import tagged_union
+from larder.functions.durations import utc_date
 from larder.functions.text import blank
 from larder.sources.movielens import (
     bad_lines,
@@ -252,7 +253,7 @@ def ratings_by_release_year(spark: SparkSession, table_dir: str) -> DataFrame:
 def genre_monthly_trend(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per genre and UTC month: ratings, mean, and the trailing mean over
     that month and the two before it."""
-    cur = _current(spark, table_dir).withColumn("month", F.trunc(F.to_date("ts"), "month"))
+    cur = _current(spark, table_dir).withColumn("month", F.trunc(utc_date(F.col("ts")), "month"))
     per = cur.groupBy("movie_id", "month").agg(F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"))
     movies = read_movies(spark, table_dir).select("movie_id", F.explode(F.array_distinct("genres")).alias("genre"))
     g = per.join(movies, "movie_id").groupBy("genre", "month").agg(

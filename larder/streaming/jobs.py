@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.functions.durations import utc_date, utc_hour_start
 from larder.functions.text import space_tokens, utf16_length
 from larder.plans.movie_jobs import distinct_rating_lines, sessions_of
 from larder.plans.oracle_views import RATINGS_CTE
@@ -76,7 +77,7 @@ def arrival_partials(batch: DataFrame) -> DataFrame:
     Lines without a good id are kept under a null id."""
     p = parse_recipe_lines(batch)
     good_oid = F.when(F.col("status") == "good", F.col("oid"))
-    return p.groupBy(F.date_trunc("hour", "arrived_at").alias("window_start"), good_oid.alias("oid")).agg(
+    return p.groupBy(utc_hour_start(F.col("arrived_at")).alias("window_start"), good_oid.alias("oid")).agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("status") == "bad", 1)).alias("bad")
     )
 
@@ -108,7 +109,7 @@ def update_arrival_windows(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def daily_partials(batch: DataFrame) -> DataFrame:
     r = ratings_table(parse_ratings(batch))
-    return r.groupBy(F.to_date("ts").alias("day"), "user_id").agg(
+    return r.groupBy(utc_date(F.col("ts")).alias("day"), "user_id").agg(
         F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s")
     )
 

@@ -107,3 +107,29 @@ def test_history_intervals_chain(spark, sf001):
         cur = [v for v in versions if v.is_current][0]
         assert cur.valid_to is None
         assert all(v.valid_to is not None and v.valid_to >= v.valid_from for v in versions if not v.is_current)
+
+
+def test_calendar_units_ignore_session_time_zone(spark, sf001):
+    from larder.sources.tables import read_table
+    from larder.streaming import jobs as S
+
+    def run():
+        trend = sorted(tuple(r) for r in M.genre_monthly_trend(spark, sf001).select("genre", "month", "ratings").collect())
+        daily = sorted(
+            tuple(r)
+            for r in S.combine_daily(S.daily_partials(read_table(spark, sf001, "ratings_dat"))).select("day", "ratings").collect()
+        )
+        hours = S.combine_arrivals(S.arrival_partials(read_table(spark, sf001, "recipe_updates")))
+        hours = sorted(
+            (r[0], r[1]) for r in hours.select(F.unix_seconds("window_start") % 3600, "lines").collect()
+        )
+        return trend, daily, hours
+
+    base = run()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == base
+    assert all(offset == 0 for offset, _ in base[2])

@@ -128,3 +128,17 @@ def test_tagged_union_keeps_every_line(spark, tmp_tables, tmp_path):
     lines = [ln for f in sorted(glob.glob(f"{out}/part-*")) for ln in open(f, encoding="utf-8").read().splitlines()]
     tags = [ln.split("\t")[0] for ln in lines]
     assert tags == ["1", "2", "2", "3", "3"]
+
+
+def test_approximate_product(spark, odd):
+    approx = matrix_jobs.matrix_product_approx(spark, odd)
+    exact = {(r.i, r.k): r.v for r in matrix_jobs.matrix_multiply_job(spark, odd).collect()}
+    rows_ = approx.collect()
+    assert any(not r.exact for r in rows_), "some middle key should be sampled"
+    for r in rows_:
+        assert (r.i, r.k) in exact
+        if r.exact:
+            assert r.v == pytest.approx(exact[(r.i, r.k)], rel=1e-9, abs=1e-9)
+    # The estimate is unbiased: over all cells the totals are close.
+    total_est, total = sum(r.v for r in rows_), sum(exact.values())
+    assert abs(total_est - total) <= 0.25 * sum(abs(v) for v in exact.values())
