@@ -17,7 +17,7 @@ from larder.plans.text_jobs import WORD_LENGTH_HISTOGRAM_SQL
 from larder.session import scratch_path
 from larder.sources.movielens import bad_lines, parse_ratings, ratings_table
 from larder.sources.recipes import parse_recipe_lines
-from larder.streaming.runner import run_complete, run_partials, stream_table
+from larder.streaming.runner import read_published, run_complete, run_partials, stream_table
 
 LINES = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("value", T.StringType())])
 UPDATES = T.StructType(
@@ -77,14 +77,15 @@ def arrival_partials(batch: DataFrame) -> DataFrame:
     Lines without a good id are kept under a null id."""
     p = parse_recipe_lines(batch)
     good_oid = F.when(F.col("status") == "good", F.col("oid"))
-    return p.groupBy(utc_hour_start(F.col("arrived_at")).alias("window_start"), good_oid.alias("oid")).agg(
+    hour = utc_hour_start(F.col("arrived_at"))
+    return p.groupBy(utc_date(hour).alias("day"), hour.alias("window_start"), good_oid.alias("oid")).agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("status") == "bad", 1)).alias("bad")
     )
 
 
 def combine_arrivals(partials: DataFrame) -> DataFrame:
-    per_oid = partials.groupBy("window_start", "oid").agg(F.sum("lines").alias("lines"), F.sum("bad").alias("bad"))
-    return per_oid.groupBy("window_start").agg(
+    per_oid = partials.groupBy("day", "window_start", "oid").agg(F.sum("lines").alias("lines"), F.sum("bad").alias("bad"))
+    return per_oid.groupBy("day", "window_start").agg(
         F.sum("lines").cast("long").alias("lines"),
         F.sum("bad").cast("long").alias("bad"),
         F.count("oid").alias("recipes"),
@@ -94,14 +95,16 @@ def combine_arrivals(partials: DataFrame) -> DataFrame:
 def run_update_arrival_windows(
     spark: SparkSession, feed_dir: str, out_dir: str, state_dir: str, checkpoint_dir: str, name: str = "recipe_updates"
 ) -> None:
-    run_partials(stream_table(spark, feed_dir, name, UPDATES), arrival_partials, combine_arrivals, state_dir, out_dir, checkpoint_dir)
+    run_partials(
+        stream_table(spark, feed_dir, name, UPDATES), arrival_partials, combine_arrivals, state_dir, out_dir, checkpoint_dir, "day"
+    )
 
 
 def update_arrival_windows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per hour of arrival: update lines, bad lines and distinct recipes."""
     out = scratch_path(spark, "arrival-windows")
     run_update_arrival_windows(spark, table_dir, out, out + "-state", out + "-ck")
-    return spark.read.parquet(out)
+    return read_published(spark, out, "day")
 
 
 # ---------------------------------------------------------------- daily ratings
@@ -109,14 +112,14 @@ def update_arrival_windows(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def daily_partials(batch: DataFrame) -> DataFrame:
     r = ratings_table(parse_ratings(batch))
-    return r.groupBy(utc_date(F.col("ts")).alias("day"), "user_id").agg(
+    return r.groupBy(F.year(utc_date(F.col("ts"))).alias("year"), utc_date(F.col("ts")).alias("day"), "user_id").agg(
         F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s")
     )
 
 
 def combine_daily(partials: DataFrame) -> DataFrame:
-    per_user = partials.groupBy("day", "user_id").agg(F.sum("c").alias("c"), F.sum("s").alias("s"))
-    return per_user.groupBy("day").agg(
+    per_user = partials.groupBy("year", "day", "user_id").agg(F.sum("c").alias("c"), F.sum("s").alias("s"))
+    return per_user.groupBy("year", "day").agg(
         F.sum("c").cast("long").alias("ratings"),
         (F.sum("s") / F.sum("c")).alias("mean_rating"),
         F.count(F.lit(1)).alias("users"),
@@ -126,14 +129,16 @@ def combine_daily(partials: DataFrame) -> DataFrame:
 def run_ratings_daily_stream(
     spark: SparkSession, feed_dir: str, out_dir: str, state_dir: str, checkpoint_dir: str, name: str = "ratings_dat"
 ) -> None:
-    run_partials(stream_table(spark, feed_dir, name, LINES), daily_partials, combine_daily, state_dir, out_dir, checkpoint_dir)
+    run_partials(
+        stream_table(spark, feed_dir, name, LINES), daily_partials, combine_daily, state_dir, out_dir, checkpoint_dir, "year"
+    )
 
 
 def ratings_daily_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per UTC day of rating time: ratings, mean rating and distinct users."""
     out = scratch_path(spark, "ratings-daily")
     run_ratings_daily_stream(spark, table_dir, out, out + "-state", out + "-ck")
-    return spark.read.parquet(out)
+    return read_published(spark, out, "year")
 
 
 # ---------------------------------------------------------------- sessions
@@ -141,11 +146,19 @@ def ratings_daily_stream(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def session_partials(batch: DataFrame) -> DataFrame:
     """The good rating lines of one batch, as needed to rebuild sessions."""
-    return parse_ratings(batch).where("good").select("line_id", "value", "user_id", "rating", "ts")
+    good = parse_ratings(batch).where("good")
+    return good.select(
+        F.pmod(F.col("user_id"), F.lit(USER_BUCKETS)).alias("user_bucket"), "line_id", "value", "user_id", "rating", "ts"
+    )
 
 
 def combine_sessions(partials: DataFrame) -> DataFrame:
-    return sessions_of(distinct_rating_lines(partials))
+    """Sessions of the users in the given state rows (one or more buckets)."""
+    sessions = sessions_of(distinct_rating_lines(partials))
+    return sessions.withColumn("user_bucket", F.pmod(F.col("user_id"), F.lit(USER_BUCKETS)))
+
+
+USER_BUCKETS = 64
 
 
 def run_rating_sessions_stream(
@@ -157,7 +170,10 @@ def run_rating_sessions_stream(
     are rebuilt from every good line kept in the state; the result is the
     same as the batch job over the lines seen so far.
     """
-    run_partials(stream_table(spark, feed_dir, name, LINES), session_partials, combine_sessions, state_dir, out_dir, checkpoint_dir)
+    run_partials(
+        stream_table(spark, feed_dir, name, LINES), session_partials, combine_sessions, state_dir, out_dir, checkpoint_dir,
+        "user_bucket",
+    )
 
 
 # ---------------------------------------------------------------- loads and upserts

@@ -6,12 +6,12 @@ Two patterns are used:
   small key space such as counts per cook time or per word length. Each
   micro-batch republishes the whole result, so a replayed batch rewrites
   the same rows.
-* Per-batch partial aggregates written to ``state/batch=<id>``, for
-  results that need exact distinct counts per window. The folder of a
-  batch is overwritten when the batch is replayed, so every line counts
-  once; the published result is the aggregate over all batch folders, and
-  state for any window stays as long as the folder does, so late lines
-  still count.
+* Per-batch partial aggregates kept as a partitioned state table, for
+  results that need exact distinct counts per window or a rebuild of a
+  user's history. A replayed batch overwrites its own state partitions, so
+  every line counts once; each batch republishes only the result parts it
+  touched, and state for any window stays as long as the table does, so
+  late lines still count.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -52,20 +53,51 @@ def run_partials(
     state_dir: str,
     publish_dir: str,
     checkpoint_dir: str,
+    part: str,
     available_now: bool = True,
 ) -> None:
-    """Write ``partial(batch)`` of every micro-batch to
-    ``state_dir/batch=<id>`` and republish ``combine(all partials)``."""
+    """Keep ``partial(batch)`` of every micro-batch as state and republish
+    ``combine`` for the parts of the result the batch touched.
+
+    ``partial`` must return a column ``part`` (a day, or a bucket of users)
+    such that ``combine`` over the state rows of one part gives that part's
+    result rows. State lives in ``state_dir/<part>=v/batch=<id>`` and the
+    result in ``publish_dir/<part>=v``; both are written with dynamic
+    partition overwrite, so a replayed batch replaces only its own state and
+    each batch rewrites only the result parts it touched. Work per batch is
+    bounded by the state of those parts, not by the whole history.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partial(batch).write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
-        combine(spark.read.parquet(state_dir).drop("batch")).write.mode("overwrite").parquet(publish_dir)
+        rows = partial(batch).withColumn("batch", F.lit(batch_id)).persist()
+        touched = [r[0] for r in rows.select(part).distinct().collect()]
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(part, "batch")
+            .parquet(state_dir)
+        )
+        rows.unpersist()
+        if not touched:
+            return
+        state = spark.read.parquet(state_dir).where(F.col(part).isin(touched)).drop("batch")
+        (
+            combine(state).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(part)
+            .parquet(publish_dir)
+        )
 
     writer = source.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
     _run(writer, available_now)
 
 
+def read_published(spark: SparkSession, publish_dir: str, part: str) -> DataFrame:
+    """The published result of a partial-state stream, without its part column."""
+    return spark.read.parquet(publish_dir).drop(part)
+
+
 def _run(writer, available_now: bool) -> None:
     if available_now:
         q = writer.trigger(availableNow=True).start()
