@@ -44,14 +44,17 @@ MOVIE_SOURCES = (("1", "movies_dat"), ("2", "ratings_dat"), ("3", "users_dat"))
 
 
 def movies_load(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Typed movies: one row per movie id (largest line id wins) with its genre list."""
     return read_movies(spark, table_dir)
 
 
 def users_load(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Typed users: one row per user id (largest line id wins), zip codes kept as text."""
     return read_users(spark, table_dir)
 
 
 def ratings_load(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Typed ratings: every good rating line, repeats included."""
     return read_ratings(spark, table_dir)
 
 
@@ -126,6 +129,7 @@ def _current(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current rating per (user, movie) with how many good lines the pair has."""
     return _current(spark, table_dir).select("user_id", "movie_id", "rating", "ts", "line_id", "lines")
 
 
@@ -151,6 +155,7 @@ def run_current_ratings(spark: SparkSession, table_dir: str, out: str) -> None:
 
 
 def rating_histogram(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current ratings per star value."""
     return _current(spark, table_dir).groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -171,6 +176,7 @@ def movie_rating_stats(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def top_movies_by_genre(spark: SparkSession, table_dir: str, min_ratings: int = 20, k: int = 10) -> DataFrame:
+    """Per genre, the ten best-rated movies among those with at least ``min_ratings`` current ratings."""
     per = _per_movie(_current(spark, table_dir)).where(F.col("ratings") >= min_ratings)
     movies = read_movies(spark, table_dir).select("movie_id", "title", F.explode(F.array_distinct("genres")).alias("genre"))
     stats = per.join(movies, "movie_id").withColumn("mean_rating", F.col("_sum") / F.col("ratings"))
@@ -205,6 +211,7 @@ def genre_ratings_by_demographics(spark: SparkSession, table_dir: str) -> DataFr
 
 
 def user_activity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per user: good lines, distinct movies, first and last rating time, and mean current rating."""
     cur = _current(spark, table_dir)
     return cur.groupBy("user_id").agg(
         F.sum("lines").cast("long").alias("lines"),
@@ -231,6 +238,7 @@ def orphan_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def movies_per_genre(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Movies listed under each genre."""
     movies = read_movies(spark, table_dir).select("movie_id", F.explode(F.array_distinct("genres")).alias("genre"))
     return movies.groupBy("genre").agg(F.count(F.lit(1)).alias("movies"))
 
@@ -271,6 +279,7 @@ def genre_monthly_trend(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def user_genre_profile(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per user and genre: current ratings of known movies in the genre, their share of the user's total, and their mean."""
     cur = _current(spark, table_dir).select("user_id", "movie_id", "rating")
     movies = read_movies(spark, table_dir).select("movie_id", F.array_distinct("genres").alias("genres"))
     known = cur.join(movies, "movie_id")
@@ -284,6 +293,7 @@ def user_genre_profile(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def movie_rating_distribution_approx(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rated movies, approximate median and 90th percentile of ratings per movie, and approximate distinct raters."""
     cur = _current(spark, table_dir)
     raters = cur.agg(F.approx_count_distinct("user_id", 0.005)).scalar()
     per = cur.groupBy("movie_id").agg(F.count(F.lit(1)).alias("c"))
@@ -310,6 +320,7 @@ def _co_rated(current: DataFrame, value) -> DataFrame:
 
 
 def movie_cooccurrence_top(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """Per movie, the ten movies most often rated by the same users (ties by movie id)."""
     cur = _current(spark, table_dir)
     pairs = _co_rated(cur, F.lit(1).cast("long")).select(
         F.col("i").alias("movie_id"), F.col("k").alias("other_id"), F.col("pairs").alias("together")
@@ -319,6 +330,7 @@ def movie_cooccurrence_top(spark: SparkSession, table_dir: str, k: int = 10) ->
 
 
 def movie_similarity_cosine(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
+    """Per movie, the ten most similar movies by cosine similarity of their rating vectors."""
     cur = _current(spark, table_dir)
     dots = _co_rated(cur, F.col("rating").cast("double"))
     norms = cur.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("n"))

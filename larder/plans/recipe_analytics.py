@@ -132,6 +132,7 @@ def ingredient_frequency(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def top_ingredients(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The 25 normalised ingredients used by the most recipes, ranked (ties by ingredient)."""
     freq = ingredient_frequency(spark, table_dir)
     ranked = rank_top(freq, [F.col("recipes").desc(), F.col("ingredient").asc()], 25)
     return ranked.select("rank", "ingredient", "recipes")
@@ -210,6 +211,7 @@ def name_counts_top(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def distinct_names_per_year_approx(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per publication year: exact good lines and a HyperLogLog++ estimate of distinct names."""
     r = read_recipes(spark, table_dir).withColumn("year", _year(F.col("datePublished")))
     return (
         r.where(F.col("year").isNotNull())
@@ -222,6 +224,7 @@ def distinct_names_per_year_approx(spark: SparkSession, table_dir: str) -> DataF
 
 
 def recipes_per_source(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per source site ('none' when absent): good lines, distinct recipe ids and lines with a cook time."""
     r = read_recipes(spark, table_dir)
     cook = F.col("cookTime")
     return r.groupBy(F.coalesce(F.col("source"), F.lit("none")).alias("source")).agg(

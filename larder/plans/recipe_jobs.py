@@ -163,30 +163,37 @@ def run_report_job(spark: SparkSession, name: str, table_dir: str, out_dir: str,
 
 
 def dish_search_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Good lines whose ingredients hold 'tomato', 'onion' and 'salt' as case-sensitive substrings: ``dish`` = name, two spaces, description."""
     return dish_search(read_recipes(spark, table_dir))
 
 
 def ingredient_search_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Five-line ingredient lists mentioning 'mango', ';'-joined and merged per recipe name in code-point order."""
     return ingredient_search(read_recipes(spark, table_dir))
 
 
 def long_recipes_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Recipes with more than 100 ingredient lines, merged per 'name  count ' label in code-point order."""
     return long_recipes(read_recipes(spark, table_dir))
 
 
 def cook_time_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Good lines per raw cook-time string (null as 'none')."""
     return cook_time_counts(read_recipes(spark, table_dir))
 
 
 def prep_time_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Good lines per raw preparation-time string (null as 'none')."""
     return prep_time_counts(read_recipes(spark, table_dir))
 
 
 def year_count_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Good lines per first four characters of the publication date (shorter dates left out)."""
     return year_counts(read_recipes(spark, table_dir))
 
 
 def ingredient_count_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Good lines per number of ingredient lines (null ingredients left out)."""
     return ingredient_count_histogram(read_recipes(spark, table_dir))
 
 

@@ -50,6 +50,7 @@ def run_word_length_job(spark: SparkSession, table_dir: str, out_dir: str) -> No
 
 
 def text_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One row per word occurrence: line, 1-based position, word and its UTF-16 length."""
     t = tokenize(_lines(spark, table_dir))
     return t.withColumn("len16", utf16_length(F.col("token")))
 
@@ -110,6 +111,7 @@ def distinct_words_approx(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def word_length_quantiles_approx(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of word length in UTF-16 units."""
     qs = [0.25, 0.5, 0.75, 0.99]
     lens = _words(spark, table_dir).select(utf16_length(F.col("word")).alias("l"))
     v = lens.agg(F.percentile_approx("l", qs, 10000).alias("v"))

@@ -64,6 +64,7 @@ def run_word_length_stream(spark: SparkSession, feed_dir: str, out_dir: str, che
 
 
 def word_length_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Running word-length histogram over the text lines, streamed to the end."""
     out, ck = scratch_path(spark, "word-length-stream"), scratch_path(spark, "word-length-stream-ck")
     run_word_length_stream(spark, table_dir, out, ck)
     return spark.read.parquet(out)
