@@ -159,6 +159,7 @@ def test_near_duplicates_on_made_up_copies(spark, tmp_tables):
 
 
 def test_quantity_parse(spark, tmp_tables):
+    # A made-up ingredient list: mixed fraction, bare count, note only, fraction.
     lines = ['{"ingredients":"1 1/2 cups flour, sifted\\n2 eggs\\nsalt (optional)\\n3/4 teaspoon salt"}']
     folder = write_tables(spark, tmp_tables, {"recipe_json": lines})
     got = [

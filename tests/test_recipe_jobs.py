@@ -71,6 +71,7 @@ def test_ingredient_search(spark, crawl):
 
 
 def test_long_recipes_boundary(spark, tmp_tables):
+    # Made-up recipes at the 100/101 boundary, one without a name.
     lines = [
         '{"name":"Edge","ingredients":"' + "\\n".join(["x"] * 100) + '"}',
         '{"name":"Big","ingredients":"' + "\\n".join(["y"] * 101) + '"}',
@@ -104,6 +105,7 @@ def test_reports_write_text_and_rejects(spark, crawl, tmp_path):
 
 
 def test_count_sorted_as_text(spark, tmp_tables, tmp_path):
+    # Made-up recipes with 1, 2 and 10 ingredient lines.
     lines = ['{"ingredients":"a"}', '{"ingredients":"a\\nb"}', '{"ingredients":"' + "\\n".join("abcdefghij") + '"}']
     folder = write_tables(spark, tmp_tables, {"recipe_json": lines})
     out = str(tmp_path / "out")
