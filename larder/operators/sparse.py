@@ -96,7 +96,9 @@ def sparse_partial_products(
     pairs with ``i < k`` are produced (for symmetric products)."""
     a = left.select("i", "j", "v", *carry)
     b = right.select("j", "k", "v")
-    hot = hot_keys(a, b, "j", pairs_per_task)
+    # The hot-key table (at most MAX_HOT_KEYS rows) feeds four branches of
+    # the join; caching it keeps its key counts from being planned per branch.
+    hot = hot_keys(a, b, "j", pairs_per_task).cache()
     cond = (lambda col, l, r: col(f"{l}.i") < col(f"{r}.k")) if upper_only else None
     joined = _gridded_join(a, b, "j", hot, cond)
     return joined.select(
@@ -132,8 +134,13 @@ def symmetric_gram(m: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFr
     """
     right = m.select("j", F.col("i").alias("k"), "v")
     upper = sparse_multiply(m, right, pairs_per_task, upper_only=True)
-    lower = upper.select(F.col("k").alias("i"), F.col("i").alias("k"), "v", "pairs")
-    return upper.unionByName(lower)
+    # Both orientations of each cell from one pass over the triangle (a
+    # union would plan the triangle twice).
+    both = F.array(
+        F.struct(F.col("i").alias("i"), F.col("k").alias("k")),
+        F.struct(F.col("k").alias("i"), F.col("i").alias("k")),
+    )
+    return upper.select(F.explode(both).alias("_c"), "v", "pairs").select("_c.i", "_c.k", "v", "pairs")
 
 
 def gram_matrix(right: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
