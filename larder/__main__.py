@@ -1,6 +1,6 @@
 """Command-line entry: run a job that writes its outputs.
 
-    spark-submit --py-files larder.zip -m larder <job> --tables DIR --out DIR
+    spark-submit --py-files larder.zip larder/__main__.py <job> --tables DIR --out DIR
     python -m larder <job> --tables DIR --out DIR
 
 ``--tables`` is the folder holding the raw line tables
@@ -15,7 +15,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from larder.plans import matrix_jobs, movie_jobs, recipe_analytics, recipe_jobs, text_jobs
+from larder.plans import matrix_jobs, movie_jobs, recipe_analytics, recipe_jobs, recipe_versions, text_jobs
 from larder.streaming import jobs as streaming
 
 
@@ -55,6 +55,7 @@ JOBS = {
     "ratings_load_stream": lambda s, a: streaming.run_ratings_load_stream(
         s, a.feed, f"{a.out}/ratings", f"{a.out}/rejects", f"{a.out}/_checkpoint"
     ),
+    "recipe_store_init": lambda s, a: recipe_versions.init_store(s, a.tables, f"{a.out}/store"),
     "recipe_upsert_stream": lambda s, a: streaming.run_recipe_upsert_stream(
         s, a.feed, f"{a.out}/store", f"{a.out}/rejects", f"{a.out}/_checkpoint"
     ),
