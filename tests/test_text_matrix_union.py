@@ -62,6 +62,9 @@ def test_matrix_golden(spark, tmp_tables, tmp_path):
     matrix_jobs.run_matrix_job(spark, folder, out, rej, summed=False)
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["0,0,3.0", "0,0,8.0", "0,1,-4.0", "1,0,2.0", "1,1,-1.0"]
     assert [r.line_id for r in spark.read.parquet(rej).collect()] == [8]
+    summed = str(tmp_path / "summed")
+    matrix_jobs.run_matrix_job(spark, folder, summed, str(tmp_path / "rej2"), summed=True)
+    assert sorted(r.value for r in spark.read.text(summed).collect()) == ["0,0,11.0", "0,1,-4.0", "1,0,2.0", "1,1,-1.0"]
 
 
 def _random_sparse(seed: int, hot: int):
