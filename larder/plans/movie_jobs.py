@@ -500,3 +500,14 @@ RATING_SESSIONS_SQL = (
     "SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS ratings, avg(rating) AS mean_rating "
     "FROM s GROUP BY user_id, sid"
 )
+SOURCE_PROFILE_SQL = (
+    RATINGS_CTE
+    + " , src AS (SELECT '1' AS tag, line_id, value FROM movies_dat UNION ALL SELECT '2', line_id, value FROM ratings_dat "
+    "UNION ALL SELECT '3', line_id, value FROM users_dat), "
+    "good AS (SELECT '1' AS tag, line_id FROM movie_lines UNION ALL SELECT '2', line_id FROM ratings "
+    "UNION ALL SELECT '3', line_id FROM user_lines) "
+    "SELECT s.tag, count(*) AS lines, count(*) FILTER (WHERE regexp_matches(s.value, '^\\s*$')) AS blank, "
+    "count(*) - count(DISTINCT s.value) AS repeated, "
+    "count(*) FILTER (WHERE NOT regexp_matches(s.value, '^\\s*$') AND g.line_id IS NULL) AS bad "
+    "FROM src s LEFT JOIN good g ON s.tag = g.tag AND s.line_id = g.line_id GROUP BY s.tag"
+)

@@ -142,3 +142,16 @@ RECIPE_VERSIONS_CTE = (
 )
 """
 )
+
+# Unicode white space, as Java's Unicode \s class sees it.
+WHITESPACE_RUN = "[\\s\\x{00A0}\\x{0085}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{000B}]+"
+
+# Normalised ingredient lines of the good recipes: NFC, lower case, white
+# space collapsed and trimmed, empty lines dropped (appended to RECIPES_CTE).
+INGREDIENTS_CTE = f"""
+, ing AS (
+  SELECT line_id, trim(regexp_replace(x, '{WHITESPACE_RUN}', ' ', 'g')) AS ingredient
+  FROM (SELECT line_id, unnest(string_split(lower(nfc_normalize(ingredients)), chr(10))) AS x
+        FROM recipes WHERE ingredients IS NOT NULL)
+), ingr AS (SELECT * FROM ing WHERE ingredient <> '')
+"""

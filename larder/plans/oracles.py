@@ -78,4 +78,9 @@ def oracle_queries() -> dict[str, str]:
         "recipe_upsert": recipe_versions.UPSERT_SQL,
         "late_updates_report": recipe_versions.LATE_UPDATES_SQL,
         "recipe_version_history": recipe_versions.VERSION_HISTORY_SQL,
+        "ingredient_frequency": recipe_analytics.INGREDIENT_FREQUENCY_SQL,
+        "top_ingredients": recipe_analytics.TOP_INGREDIENTS_SQL,
+        "recipe_exact_duplicate_groups": recipe_analytics.EXACT_DUPLICATE_GROUPS_SQL,
+        "recipe_field_profile": recipe_analytics.FIELD_PROFILE_SQL,
+        "reviews_source_profile": movie_jobs.SOURCE_PROFILE_SQL,
     }

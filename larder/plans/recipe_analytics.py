@@ -27,7 +27,7 @@ from larder.sources.recipes import (
 )
 from larder.sources.sinks import write_rejects
 from larder.sources.tables import read_table
-from larder.plans.oracle_views import RECIPES_CTE
+from larder.plans.oracle_views import INGREDIENTS_CTE, RECIPES_CTE, WHITESPACE_RUN
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20130701
@@ -512,3 +512,41 @@ WHERE json_key NOT IN ('_id', 'name', 'ingredients', 'url', 'image', 'ts', 'cook
                        'recipeYield', 'datePublished', 'prepTime', 'description')
 GROUP BY table_name, json_key
 """
+
+INGREDIENT_FREQUENCY_SQL = (
+    RECIPES_CTE
+    + INGREDIENTS_CTE
+    + "SELECT ingredient, count(DISTINCT line_id) AS recipes, count(*) AS mentions FROM ingr GROUP BY 1"
+)
+TOP_INGREDIENTS_SQL = (
+    RECIPES_CTE
+    + INGREDIENTS_CTE
+    + ", c AS (SELECT ingredient, count(DISTINCT line_id) AS recipes FROM ingr GROUP BY 1) "
+    "SELECT CAST(row_number() OVER (ORDER BY recipes DESC, ingredient) AS INTEGER) AS rank, ingredient, recipes "
+    "FROM c ORDER BY recipes DESC, ingredient LIMIT 25"
+)
+EXACT_DUPLICATE_GROUPS_SQL = (
+    RECIPES_CTE
+    + INGREDIENTS_CTE
+    + ", k AS (SELECT r.line_id, r.oid, "
+    f"trim(regexp_replace(lower(nfc_normalize(r.name)), '{WHITESPACE_RUN}', ' ', 'g')) AS name_key, "
+    "(SELECT list_sort(list(i.ingredient)) FROM ingr i WHERE i.line_id = r.line_id) AS ing_key "
+    "FROM recipes r WHERE r.name IS NOT NULL AND r.ingredients IS NOT NULL) "
+    "SELECT name_key, min(line_id) AS first_line_id, count(*) AS lines, count(DISTINCT oid) AS oids FROM k "
+    "GROUP BY name_key, coalesce(ing_key, []) HAVING count(*) >= 2"
+)
+# Recipe fields by report label and parsed column.
+_PROFILE_FIELDS = [
+    ("_id.oid", "oid"), ("name", "name"), ("ingredients", "ingredients"), ("url", "url"), ("image", "image"),
+    ("ts.date", "ts_date"), ("cookTime", "cookTime"), ("source", "source"), ("recipeYield", "recipeYield"),
+    ("datePublished", "datePublished"), ("prepTime", "prepTime"), ("description", "description"),
+]
+FIELD_PROFILE_SQL = (
+    RECIPES_CTE
+    + " , f AS ("
+    + " UNION ALL ".join(f"SELECT '{label}' AS field, CAST({col} AS VARCHAR) AS v FROM recipes" for label, col in _PROFILE_FIELDS)
+    + ") SELECT field, count(*) FILTER (WHERE v IS NULL) AS missing, count(*) FILTER (WHERE v = '') AS empty, "
+    f"count(*) FILTER (WHERE v <> '' AND regexp_matches(v, '^{WHITESPACE_RUN}$')) AS blank, "
+    f"count(*) FILTER (WHERE v IS NOT NULL AND v <> '' AND NOT regexp_matches(v, '^{WHITESPACE_RUN}$')) AS filled "
+    "FROM f GROUP BY field"
+)
