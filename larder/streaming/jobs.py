@@ -17,7 +17,7 @@ from larder.plans.text_jobs import WORD_LENGTH_HISTOGRAM_SQL
 from larder.session import scratch_path
 from larder.sources.movielens import bad_lines, parse_ratings, ratings_table
 from larder.sources.recipes import parse_recipe_lines
-from larder.streaming.runner import read_published, run_complete, run_partials, stream_table
+from larder.streaming.runner import read_latest, read_published, run_complete, run_partials, stream_table
 
 LINES = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("value", T.StringType())])
 UPDATES = T.StructType(
@@ -48,7 +48,7 @@ def cook_time_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     of the feed."""
     out, ck = scratch_path(spark, "cook-time-stream"), scratch_path(spark, "cook-time-stream-ck")
     run_cook_time_stream(spark, table_dir, out, ck)
-    return spark.read.parquet(out)
+    return read_latest(spark, out)
 
 
 # ---------------------------------------------------------------- word lengths
@@ -67,7 +67,7 @@ def word_length_stream(spark: SparkSession, table_dir: str) -> DataFrame:
     """Running word-length histogram over the text lines, streamed to the end."""
     out, ck = scratch_path(spark, "word-length-stream"), scratch_path(spark, "word-length-stream-ck")
     run_word_length_stream(spark, table_dir, out, ck)
-    return spark.read.parquet(out)
+    return read_latest(spark, out)
 
 
 # ---------------------------------------------------------------- arrival windows

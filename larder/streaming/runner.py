@@ -4,8 +4,8 @@ Two patterns are used:
 
 * Spark's own stateful aggregation (``complete`` mode), for results with a
   small key space such as counts per cook time or per word length. Each
-  micro-batch republishes the whole result, so a replayed batch rewrites
-  the same rows.
+  micro-batch publishes the whole result as a new snapshot, so a replayed
+  batch rewrites only its own snapshot and readers take the newest.
 * Per-batch partial aggregates kept as a partitioned state table, for
   results that need exact distinct counts per window or a rebuild of a
   user's history. A replayed batch overwrites its own state partitions, so
@@ -36,11 +36,22 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType
 def run_complete(
     query: DataFrame, publish_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> None:
-    """Run a streaming aggregation in complete mode, republishing the full
-    result to ``publish_dir`` after every micro-batch."""
+    """Run a streaming aggregation in complete mode and publish the full
+    result of every micro-batch as snapshot ``publish_dir/batch=<id>``.
+
+    Earlier snapshots are kept, never replaced; a replayed batch rewrites
+    only its own snapshot (dynamic partition overwrite). Readers take the
+    newest snapshot with :func:`read_latest`.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(publish_dir)
+        (
+            batch.withColumn("batch", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(publish_dir)
+        )
 
     writer = query.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
     _run(writer, available_now)
@@ -93,6 +104,13 @@ def run_partials(
     _run(writer, available_now)
 
 
+def read_latest(spark: SparkSession, publish_dir: str) -> DataFrame:
+    """The newest snapshot published by :func:`run_complete`."""
+    snapshots = spark.read.parquet(publish_dir)
+    newest = snapshots.agg(F.max("batch")).first()[0]
+    return snapshots.where(F.col("batch") == newest).drop("batch")
+
+
 def read_published(spark: SparkSession, publish_dir: str, part: str) -> DataFrame:
     """The published result of a partial-state stream, without its part column."""
     return spark.read.parquet(publish_dir).drop(part)

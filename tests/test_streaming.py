@@ -10,6 +10,7 @@ from larder.plans import recipe_jobs, text_jobs
 from larder.sources.recipes import read_recipes
 from larder.sources.tables import read_table
 from larder.streaming import jobs as S
+from larder.streaming.runner import read_latest
 from tests.compare import assert_same_bag
 
 
@@ -33,13 +34,15 @@ def test_cook_time_stream_resumes(spark, sf001, feed, tmp_path):
     src = f"{sf001}/recipe_updates.parquet"
     land(src, feed, "recipe_updates", range(0, 2))
     S.run_cook_time_stream(spark, feed, out, ck)
-    partial = spark.read.parquet(out).collect()
+    partial = read_latest(spark, out).collect()
     land(src, feed, "recipe_updates", range(2, 4))
     S.run_cook_time_stream(spark, feed, out, ck)
     S.run_cook_time_stream(spark, feed, out, ck)  # nothing new: nothing counted twice
     expected = recipe_jobs.cook_time_counts(read_recipes(spark, sf001, "recipe_updates")).collect()
-    assert_same_bag(spark.read.parquet(out).collect(), expected)
+    assert_same_bag(read_latest(spark, out).collect(), expected)
     assert sum(r.n for r in partial) < sum(r.n for r in expected)
+    # Earlier snapshots are kept alongside the newest.
+    assert spark.read.parquet(out).select("batch").distinct().count() >= 2
 
 
 def test_word_length_stream_equals_batch(spark, sf001, feed, tmp_path):
@@ -49,7 +52,7 @@ def test_word_length_stream_equals_batch(spark, sf001, feed, tmp_path):
     S.run_word_length_stream(spark, feed, out, ck)
     land(src, feed, "text_lines", range(3, 4))
     S.run_word_length_stream(spark, feed, out, ck)
-    assert_same_bag(spark.read.parquet(out).collect(), text_jobs.word_length_job(spark, sf001).collect())
+    assert_same_bag(read_latest(spark, out).collect(), text_jobs.word_length_job(spark, sf001).collect())
 
 
 def test_arrival_windows_resume(spark, sf001, feed, tmp_path):
