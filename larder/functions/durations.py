@@ -13,13 +13,14 @@ def duration_minutes(c: Column) -> Column:
     """Total minutes of a duration string, or null when it does not parse.
 
     The value is trimmed and upper-cased first, and must hold at least one
-    number ('PT' alone does not parse).
+    number ('PT' alone does not parse). It is computed in DOUBLE, so that no
+    number is too large.
     """
     s = F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
     ok = s.rlike(_DURATION) & s.rlike(r"\d")
 
     def part(i: int) -> Column:
-        return F.coalesce(F.regexp_extract(s, _DURATION, i).try_cast("long"), F.lit(0))
+        return F.coalesce(F.regexp_extract(s, _DURATION, i).try_cast("double"), F.lit(0.0))
 
     seconds = part(1) * 86400 + part(2) * 3600 + part(3) * 60 + part(4)
     return F.when(ok, seconds / F.lit(60.0))

@@ -10,8 +10,8 @@ Hot keys are spread over a grid of tasks: a key with ``P`` pairs gets about
 replicated along it, the right rows hashed to one grid column and
 replicated down it, and each pair meets in exactly one cell. The grid is
 shaped by the two sides' sizes so the replication stays small. Keys below
-the threshold keep a single cell and are joined as usual. The hot-key table
-holds at most ``max_hot_keys`` rows, a fixed bound, so it is broadcast.
+the threshold keep a single cell and are joined as usual. Every key over the
+threshold gets its grid, however many there are.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PAIRS_PER_TASK = 4_000_000
-MAX_HOT_KEYS = 10_000
-MAX_SPLITS = 4_096
 
 
 def hot_keys(
@@ -29,20 +27,17 @@ def hot_keys(
     right: DataFrame,
     key: str = "j",
     pairs_per_task: int = PAIRS_PER_TASK,
-    max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """Middle keys producing more than ``pairs_per_task`` pairs, with their
     grid shape ``(_ls, _rs)``: left rows split ``_ls`` ways, right rows ``_rs``."""
     ln = left.groupBy(key).agg(F.count(F.lit(1)).alias("_ln"))
     rn = right.groupBy(key).agg(F.count(F.lit(1)).alias("_rn"))
     pairs = F.col("_ln") * F.col("_rn")
-    cells = F.least(F.ceil(pairs / F.lit(pairs_per_task)), F.lit(MAX_SPLITS))
+    cells = F.ceil(pairs / F.lit(pairs_per_task))
     ls = F.greatest(F.lit(1), F.least(cells, F.round(F.sqrt(cells * F.col("_ln") / F.col("_rn")))))
     return (
         ln.join(rn, key)
         .where(pairs > pairs_per_task)
-        .orderBy(pairs.desc())
-        .limit(max_hot_keys)
         .select(key, ls.cast("int").alias("_ls"), F.ceil(cells / ls).cast("int").alias("_rs"))
     )
 
@@ -51,9 +46,8 @@ def _gridded_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame, c
     """Join ``left`` and ``right`` on ``key``: keys in ``hot`` through the grid,
     all other keys through a plain equi-join. ``condition(l, r)`` is an
     optional extra join predicate over the two aliased sides."""
-    grid = F.broadcast(hot)
-    lf = left.join(grid, key, "left")
-    rf = right.join(grid, key, "left")
+    lf = left.join(hot, key, "left")
+    rf = right.join(hot, key, "left")
     cold_l = lf.where(F.col("_ls").isNull()).select(*left.columns)
     cold_r = rf.where(F.col("_ls").isNull()).select(*right.columns)
     hot_l = lf.where(F.col("_ls").isNotNull()).select(
@@ -96,7 +90,7 @@ def sparse_partial_products(
     pairs with ``i < k`` are produced (for symmetric products)."""
     a = left.select("i", "j", "v", *carry)
     b = right.select("j", "k", "v")
-    # The hot-key table (at most MAX_HOT_KEYS rows) feeds four branches of
+    # The hot-key table feeds four branches of
     # the join; caching it keeps its key counts from being planned per branch.
     hot = hot_keys(a, b, "j", pairs_per_task).cache()
     cond = (lambda col, l, r: col(f"{l}.i") < col(f"{r}.k")) if upper_only else None

@@ -24,13 +24,13 @@ from pyspark.sql.types import StructType
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files named ``name.parquet`` (one
+    """A streaming read of the Parquet tables named ``name*.parquet`` (each one
     file or a folder of parts) under ``folder``; new files are picked up as
     they land."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_complete(

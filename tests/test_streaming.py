@@ -105,3 +105,11 @@ def test_rating_sessions_stream_equals_batch(spark, sf001, feed, tmp_path):
     expected = rating_sessions(spark, sf001)
     got = spark.read.parquet(out)
     assert_same_bag(got.select(*expected.columns).collect(), expected.collect())
+
+
+def test_stream_reads_a_folder_of_part_files(spark, sf0001, tmp_path):
+    """A table stored as part files gives the same result as one file."""
+    from larder.streaming.jobs import word_length_stream
+
+    spark.read.parquet(f"{sf0001}/text_lines.parquet").repartition(3).write.parquet(f"{tmp_path}/text_lines.parquet")
+    assert sorted(word_length_stream(spark, str(tmp_path)).collect()) == sorted(word_length_stream(spark, sf0001).collect())

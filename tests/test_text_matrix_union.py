@@ -7,6 +7,7 @@ import itertools
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from larder.operators.sparse import sparse_multiply, sparse_partial_products
@@ -145,3 +146,18 @@ def test_approximate_product(spark, odd):
     # The estimate is unbiased: over all cells the totals are close.
     total_est, total = sum(r.v for r in rows_), sum(exact.values())
     assert abs(total_est - total) <= 0.25 * sum(abs(v) for v in exact.values())
+
+
+def test_top_singular_value_where_a_constant_vector_cancels_out(spark):
+    for rows in ([[1.0, -1.0]], [[10.0, -10.0], [1.0, 1.0]]):
+        cells = [(i, k, v) for i, row in enumerate(rows) for k, v in enumerate(row)]
+        c = spark.createDataFrame(cells, "i INT, k INT, v DOUBLE")
+        sigma, _ = matrix_jobs.top_singular_value(spark, c)
+        assert abs(sigma - np.linalg.norm(np.array(rows), 2)) <= 1e-3 * sigma
+
+
+def test_very_long_duration_parses(spark):
+    from larder.functions import duration_minutes
+
+    df = spark.createDataFrame([("PT9000000000000000000H",), ("PT90M",)], "d STRING")
+    assert [r[0] for r in df.select(duration_minutes(F.col("d"))).collect()] == [5.4e20, 90.0]
