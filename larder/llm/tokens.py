@@ -10,12 +10,16 @@ any block, and any storage that Spark reads will do.
 from __future__ import annotations
 
 import os
-import unicodedata
+import re
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,76 +29,99 @@ from larder.session import scratch_path
 
 BLOCK_TOKENS = 1_000_000
 _BLOCK = "first_id long, doc_ids array<long>, lengths array<int>, n_tokens long"
+BLOCK_SCHEMA = pa.schema({
+    "first_id": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int32()), "n_tokens": pa.int64(), "data": pa.binary(),
+})
 
 
-class WordEncoder:
-    """Encodes texts a word at a time, remembering words.
+#: Letters and numbers up to U+017F, where most words of the Latin script stay.
+LETTER, NUMBER = "a-zªµºÀ-ÖØ-öø-ſ", "0-9²³¹¼-¾"
+#: What the tokenizer cuts such a lower-case word into before merging.
+PARTS = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[{LETTER}]+|[{NUMBER}]|[^ \t\n\r\f\v\x85\xa0{LETTER}{NUMBER}]+")
+#: The character that stands for each byte in a byte-level vocabulary: printable
+#: ones stand for themselves, the others follow from 256 on.
+PLAIN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in PLAIN)}
+
+
+class WordEncoder(dict):
+    """Encodes texts a word at a time; maps each word met to the bytes of its ids.
 
     It gives the ids that the tokenizer gives for the whole text: white space
     separates words there whatever stands around it. Texts that spell a
     special token go to the tokenizer whole.
     """
 
-    #: Words remembered before it starts anew; bounds the memory of a task.
-    MOST = 2_000_000
+    #: Words remembered from one batch to the next; beyond, it starts anew.
+    MOST = 1_000_000
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, tuple[int, ...]] = {"": ()}
-        self.size = self.tokenizer.get_vocab_size()
-
-    def _learn(self, word: str) -> tuple[int, ...]:
-        """Ids of a word. Punctuation after plain letters is encoded apart, as the
-        tokenizer does, so that ``end.`` and ``End`` need one look-up more."""
-        body = word.rstrip(".,;:!?")
-        if body != word and body.isalpha() and unicodedata.is_normalized("NFC", body):
-            return self.ids(body) + self.ids(word[len(body) :])
-        if word.isalpha() and not word.islower() and word.isascii():
-            return self.ids(word.lower())
-        return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
-
-    def ids(self, word: str) -> tuple[int, ...]:
-        found = self.known.get(word)
-        if found is None:
-            if len(self.known) > self.MOST:
-                self.known = {"": ()}
-            found = self.known[word] = self._learn(word)
+
+    def __missing__(self, word: str) -> bytes:
+        """Learn a word. The parts of Latin words go straight to the merges;
+        anything else goes through the whole tokenizer."""
+        if word and max(word) > "ſ":
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        else:
+            parts = PARTS.findall(word.lower())
+            if len(parts) > 1 or parts and parts[0] != word:
+                found = self[word] = b"".join([self[part] for part in parts])
+                return found
+            ids = [token.id for part in parts for token in self.model.tokenize(part.encode().decode("latin-1").translate(BYTE_CHARS))]
+        found = self[word] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
-    def encode(self, text: str) -> list[int]:
-        if any(s in text for s in self.special):
-            return self.tokenizer.encode(text, add_special_tokens=False).ids
-        out: list[int] = []
-        known = self.known
-        for word in text.replace("\n", " ").split(" "):
-            out += known.get(word) or self.ids(word)
+    def encode(self, texts: pa.Array) -> list[memoryview]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self) > self.MOST:
+            self.clear()
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        known = pa.array(map(self.__getitem__, coded.dictionary.to_pylist()), pa.large_binary())
+        ids = known.take(coded.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[words.offsets.to_numpy() - words.offsets[0].as_py()] if len(ids) else np.zeros(len(texts) + 1, int)
+        data = memoryview(ids.buffers()[2] or b"")
+        out = [data[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+        special = reduce(pc.or_, [pc.match_substring(texts, s) for s in self.special], pa.array(np.zeros(len(texts), bool)))
+        for i in np.flatnonzero(special.to_numpy(zero_copy_only=False)).tolist():
+            whole = self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids
+            out[i] = memoryview(struct.pack(f"<{len(whole)}I", *whole))
         return out
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this worker process, so that tasks go on with known words."""
+    return WordEncoder(path)
+
+
 def _token_blocks(path: str, end_id: int, block: int):
-    def tokenize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(path)
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = word_encoder(path), end_id.to_bytes(4, "little")
         docs: list[int] = []
-        parts: list[np.ndarray] = []
+        parts: list[bytes] = []
 
-        def close() -> pd.DataFrame:
-            lengths = [len(p) for p in parts]
-            data = np.concatenate(parts).astype("<u4").tobytes()
-            row = (docs[0], list(docs), lengths, sum(lengths), data)
+        def close() -> pa.RecordBatch:
+            lengths = [len(p) // 4 for p in parts]
+            row = {"first_id": docs[0], "doc_ids": list(docs), "lengths": lengths, "n_tokens": sum(lengths), "data": b"".join(parts)}
             docs.clear()
             parts.clear()
-            return pd.DataFrame([row], columns=["first_id", "doc_ids", "lengths", "n_tokens", "data"])
+            return pa.RecordBatch.from_pylist([row], BLOCK_SCHEMA)
 
         size = 0
-        for frame in frames:
-            for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
+        for batch in batches:
+            ids = encoder.encode(batch.column("text"))
+            for doc_id, coded in zip(batch.column("doc_id").to_pylist(), ids, strict=True):
                 docs.append(doc_id)
-                parts.append(np.array([*encoder.encode(text or ""), end_id], np.uint32))
-                size += len(parts[-1])
+                parts.append(bytes(coded) + end)
+                size += len(parts[-1]) // 4
                 if size >= block:
                     yield close()
                     size = 0
@@ -107,8 +134,8 @@ def _token_blocks(path: str, end_id: int, block: int):
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int, block: int = BLOCK_TOKENS) -> None:
     """Encode ``docs(doc_id, text)`` with the tokenizer file and write the store in
     ascending ``doc_id``. A null text is an empty one; each document ends with ``end_id``."""
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    raw = stage(ordered.mapInPandas(_token_blocks(tokenizer, end_id, block), f"{_BLOCK}, data binary"), "raw-tokens")
+    ordered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    raw = stage(ordered.mapInArrow(_token_blocks(tokenizer, end_id, block), f"{_BLOCK}, data binary"), "raw-tokens")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, np.int64)
