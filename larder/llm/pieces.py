@@ -11,7 +11,10 @@ the result is what merging gives.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.llm.staging import read_documents
 
 SPACE = "▁"
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 BREAK = 0x110000
-#: Words remembered before a task starts anew, and documents in one output batch.
+#: Words remembered before a worker starts anew, and documents in one output batch.
 MOST, ROWS = 1_000_000, 500
 
 
@@ -150,23 +154,15 @@ class PieceCoder:
     @staticmethod
     def words(text: str) -> list[str]:
         """The text cut before every word, spaces going with the word after them."""
-        if not text:
-            return []
-        out, spaces = [], ""
-        for part in text.replace(SPACE, " ").split(" "):
-            spaces += SPACE
-            if part:
-                out.append(spaces + part)
-                spaces = ""
-        return [*out, spaces] if spaces else out
+        return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [self.words(t) for t in texts]
-        self.learn(list({w for words in split for w in words if w not in self.known}))
-        missing = {w for words in split for w in words if w not in self.known}
+        self.learn(list(set().union(*split) - self.known.keys()))
+        missing = set().union(*split) - self.known.keys()
         if missing:  # the memory was emptied meanwhile
             self.learn(list(missing))
-        return [np.array([i for w in words for i in self.known[w]], np.int32) for words in split]
+        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space that encoding puts first."""
@@ -174,19 +170,24 @@ class PieceCoder:
         return b"".join([raw[i] for i in ids.tolist()]).decode("utf-8", "replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def piece_coder(path: str) -> PieceCoder:
+    """The coder of this worker process, so that tasks go on with known words."""
+    return PieceCoder(path)
+
+
 def encode_pieces(docs: DataFrame, path: str) -> DataFrame:
     """``(doc_id, n_pieces, ids, round_trip)`` for every row of ``docs(doc_id, text)``:
     the piece ids of the whole text, and whether decoding them gives it back.
     A null or empty text has no pieces."""
 
     def code(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = PieceCoder(path)
+        coder = piece_coder(path)
         for frame in frames:
             texts = frame["text"].fillna("").tolist()
-            coder.learn(list({w for t in texts for w in coder.words(t) if w not in coder.known}))
+            coded = coder.encode(texts)
             for at in range(0, len(frame), ROWS):
-                part = texts[at : at + ROWS]
-                ids = coder.encode(part)
+                part, ids = texts[at : at + ROWS], coded[at : at + ROWS]
                 same = [coder.decode(i) == t.replace(SPACE, " ") for i, t in zip(ids, part, strict=True)]
                 yield pd.DataFrame({
                     "doc_id": frame["doc_id"].iloc[at : at + ROWS].to_numpy(), "n_pieces": [len(i) for i in ids], "ids": ids, "round_trip": same,
