@@ -14,7 +14,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,8 +24,9 @@ from larder.llm.staging import read_documents
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 BREAK = 0x110000
-#: Words remembered before a worker starts anew, and documents in one output batch.
-MOST, ROWS = 1_000_000, 500
+#: Words remembered before a worker starts anew, characters of new words indexed
+#: at once, and documents coded at a time. They bound memory, not the result.
+MOST, INDEXED, ROWS = 500_000, 300_000, 500
 
 
 class PieceCoder:
@@ -53,7 +53,7 @@ class PieceCoder:
         self.chars = np.zeros((len(self.order), longest), np.int64)
         for row, i in zip(self.chars, self.order, strict=True):
             row[: len(self.names[i])] = [ord(c) for c in self.names[i]]
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -108,10 +108,6 @@ class PieceCoder:
 
     def learn(self, words: list[str]) -> None:
         """Encode words that are not known yet, all at once."""
-        if not words:
-            return
-        if len(self.known) + len(words) > MOST:
-            self.known.clear()
         sizes = np.array([len(w) for w in words])
         starts = np.cumsum(sizes + 1) - sizes - 1
         codes = np.full(int((sizes + 1).sum()), BREAK, np.int64)
@@ -149,7 +145,7 @@ class PieceCoder:
                 else:
                     found += [self.bytes[b] for b in reversed(chr(values[at - 1]).encode("utf-8", "surrogatepass"))]
                 at = before[at]
-            self.known[word] = tuple(reversed(found))
+            self.known[word] = np.array(found[::-1], np.int32).tobytes()
 
     @staticmethod
     def words(text: str) -> list[str]:
@@ -158,11 +154,14 @@ class PieceCoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [self.words(t) for t in texts]
-        self.learn(list(set().union(*split) - self.known.keys()))
-        missing = set().union(*split) - self.known.keys()
-        if missing:  # the memory was emptied meanwhile
-            self.learn(list(missing))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in split]
+        if len(self.known) > MOST:
+            self.known.clear()
+        new = list(set().union(*split) - self.known.keys())
+        cuts = np.flatnonzero(np.diff(np.cumsum([len(w) for w in new]) // INDEXED)) + 1
+        for begin, end in zip([0, *cuts], [*cuts, len(new)], strict=True):
+            if begin < end:
+                self.learn(new[begin:end])
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space that encoding puts first."""
@@ -185,9 +184,9 @@ def encode_pieces(docs: DataFrame, path: str) -> DataFrame:
         coder = piece_coder(path)
         for frame in frames:
             texts = frame["text"].fillna("").tolist()
-            coded = coder.encode(texts)
             for at in range(0, len(frame), ROWS):
-                part, ids = texts[at : at + ROWS], coded[at : at + ROWS]
+                part = texts[at : at + ROWS]
+                ids = coder.encode(part)
                 same = [coder.decode(i) == t.replace(SPACE, " ") for i, t in zip(ids, part, strict=True)]
                 yield pd.DataFrame({
                     "doc_id": frame["doc_id"].iloc[at : at + ROWS].to_numpy(), "n_pieces": [len(i) for i in ids], "ids": ids, "round_trip": same,
