@@ -85,6 +85,26 @@ def letter_words(c: Column) -> Column:
     return F.regexp_extract_all(F.lower(nfc(c)), F.lit(r"\p{L}+"), 0)
 
 
+def item_counts(items: Column) -> Column:
+    """Each distinct item of an array with its occurrences, as ``(item, n)``.
+
+    The array is sorted once and its runs are measured, so that a long array
+    costs no more per item than a short one. Arrays are bound to lambda
+    variables, which keeps them from being computed again for every item.
+    """
+
+    def counts(runs: Column, size: Column) -> Column:
+        end = lambda k: F.coalesce(F.get(runs, k + 1)["at"], size)
+        return F.transform(runs, lambda run, k: F.struct(run["item"].alias("item"), (end(k) - run["at"]).alias("n")))
+
+    def measured(s: Column) -> Column:
+        places = F.transform(s, lambda x, i: F.struct(x.alias("item"), i.alias("at")))
+        runs = F.filter(places, lambda p: (p["at"] == 0) | (p["item"] != F.get(s, p["at"] - 1)))
+        return F.flatten(F.transform(F.array(runs), lambda r: counts(r, F.size(s))))
+
+    return F.flatten(F.transform(F.array(F.sort_array(items)), measured))
+
+
 def script_of_first_letter(word: Column) -> Column:
     """Unicode script name (e.g. 'Latin', 'Han') of the word's first letter,
     or 'None' when the word holds no letter.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.durations import duration_minutes
-from larder.functions.text import ingredient_lines, letter_words, line_count, nfc, normalise_text
+from larder.functions.text import ingredient_lines, item_counts, letter_words, line_count, nfc, normalise_text
 from larder.operators.counting import count_by, rank_top
 from larder.sources.recipes import (
     RECIPE_COLUMNS,
@@ -32,6 +32,9 @@ from larder.plans.oracle_views import INGREDIENTS_CTE, RECIPES_CTE, WHITESPACE_R
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20130701
 
+# A calendar date, alone or followed by a time of day with an optional zone.
+_FULL_DATE = r"^\d{4}-\d{2}-\d{2}(T\d{2}(:?\d{2}(:?\d{2}([.,]\d+)?)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+
 
 def _year(c: Column) -> Column:
     """First four characters of a publication date; null when shorter."""
@@ -92,7 +95,7 @@ def publication_month_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Recipes per month of a full YYYY-MM-DD publication date (optionally
     followed by 'T' and a time); all other values under a null month."""
     d = F.col("datePublished")
-    day = F.when(d.rlike(r"^\d{4}-\d{2}-\d{2}(T.*)?$"), F.try_to_date(F.substring(d, 1, 10), "yyyy-MM-dd"))
+    day = F.when(d.rlike(_FULL_DATE), F.try_to_date(F.substring(d, 1, 10), "yyyy-MM-dd"))
     return count_by(read_recipes(spark, table_dir), F.trunc(day, "month"), "month")
 
 
@@ -117,17 +120,10 @@ def ingredient_frequency(spark: SparkSession, table_dir: str) -> DataFrame:
     Each recipe emits one row per distinct ingredient with its local count,
     so the shuffle carries (ingredient, 1, mentions) partial sums only.
     """
-    r = _with_ingredients(read_recipes(spark, table_dir))
-    per_recipe = r.select(
-        F.explode(
-            F.transform(
-                F.array_distinct("_ings"),
-                lambda x: F.struct(x.alias("ingredient"), F.size(F.filter("_ings", lambda y: y == x)).alias("m")),
-            )
-        ).alias("e")
-    )
-    return per_recipe.groupBy(F.col("e.ingredient").alias("ingredient")).agg(
-        F.count(F.lit(1)).alias("recipes"), F.sum("e.m").cast("long").alias("mentions")
+    r = read_recipes(spark, table_dir)
+    per_recipe = r.select(F.explode(item_counts(ingredient_lines(F.col("ingredients")))).alias("e"))
+    return per_recipe.groupBy(F.col("e.item").alias("ingredient")).agg(
+        F.count(F.lit(1)).alias("recipes"), F.sum("e.n").cast("long").alias("mentions")
     )
 
 
@@ -168,11 +164,11 @@ def heavy_ingredients_approx(spark: SparkSession, table_dir: str, share: float =
 
     Counts are exact (a distributed keyed count with map-side combining), so
     every heavy ingredient is reported with its true count; the total is a
-    scalar subquery over the same exploded lines.
+    scalar subquery over the counts, whose shuffle both readers share.
     """
     ings = _with_ingredients(read_recipes(spark, table_dir)).select(F.explode("_ings").alias("ingredient"))
-    total = ings.agg(F.count(F.lit(1))).scalar()
     counts = ings.groupBy("ingredient").agg(F.count(F.lit(1)).alias("est"))
+    total = counts.agg(F.sum("est")).scalar()
     return counts.where(F.col("est") >= F.lit(share) * total)
 
 
@@ -204,8 +200,9 @@ def ingredient_count_quantiles_approx(spark: SparkSession, table_dir: str) -> Da
 def name_counts_top(spark: SparkSession, table_dir: str) -> DataFrame:
     """The 20 most frequent names with their share of named good lines."""
     named = read_recipes(spark, table_dir).where(F.col("name").isNotNull())
-    total = named.agg(F.count(F.lit(1))).scalar()
+    # The total comes from the counts, whose shuffle both readers share.
     counts = count_by(named, F.col("name"), "name")
+    total = counts.agg(F.sum("n")).scalar()
     ranked = rank_top(counts, [F.col("n").desc(), F.col("name")], 20)
     return ranked.select("rank", "name", "n", (F.col("n") / total).alias("share"))
 
@@ -334,16 +331,8 @@ def recipe_term_index(spark: SparkSession, table_dir: str) -> DataFrame:
     per row with no shuffle.
     """
     r = read_recipes(spark, table_dir).where(F.col("ingredients").isNotNull())
-    w = r.select("line_id", letter_words(F.col("ingredients")).alias("w"))
-    return w.select(
-        F.explode(
-            F.transform(
-                F.array_distinct("w"),
-                lambda x: F.struct(x.alias("term"), F.size(F.filter("w", lambda y: y == x)).alias("hits")),
-            )
-        ).alias("e"),
-        "line_id",
-    ).select(F.col("e.term").alias("term"), "line_id", F.col("e.hits").cast("int").alias("hits"))
+    w = r.select("line_id", F.explode(item_counts(letter_words(F.col("ingredients")))).alias("e"))
+    return w.select(F.col("e.item").alias("term"), "line_id", F.col("e.n").alias("hits"))
 
 
 TERM_BUCKETS = 64
@@ -407,42 +396,66 @@ UNITS = (
     "stick", "sticks", "sprig", "sprigs", "quart", "quarts", "pint", "pints",
 )
 
-_QTY = r"^\s*(\d+\s+\d+/\d+|\d+/\d+|\d+(?:\.\d+)?)?\s*"
+# Single-character fractions and what they stand for.
+FRACTIONS = {"½": "1/2", "⅓": "1/3", "⅔": "2/3", "¼": "1/4", "¾": "3/4", "⅛": "1/8", "⅜": "3/8", "⅝": "5/8", "⅞": "7/8"}
 
+_ONE = "[" + "".join(FRACTIONS) + "]"
+_NUMBER = rf"(?:\d+\s+\d+/\d+|\d+/\d+|\d+\s*{_ONE}|{_ONE}|\d+(?:\.\d+)?)"
 
-def ingredient_quantities_parse(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Split every ingredient line into quantity, unit, food and note.
 
-    One row per raw ingredient line of a good recipe (``position`` from 1):
-    ``quantity`` as written ('1 1/2'), ``amount`` its numeric value,
-    ``unit`` when the next word is a known unit, ``food`` the rest up to a
-    comma or parenthesis, and ``note`` what follows ('chopped', 'optional').
+def _number_value(written: Column) -> Column:
+    """The value of a number such as '2', '1.5', '1 1/2' or '1½'; null for none and for '1/0'."""
+    for sign, plain in FRACTIONS.items():
+        written = F.replace(written, F.lit(sign), F.lit(f" {plain}"))
+    written = F.trim(written)
+    whole = F.regexp_extract(written, r"^(\d+(?:\.\d+)?)(?:\s|$)", 1).try_cast("double")
+    over = [F.regexp_extract(written, r"(\d+)/(\d+)$", i).try_cast("double") for i in (1, 2)]
+    part = F.when(written.contains("/"), F.try_divide(*over)).otherwise(0.0)
+    return F.when(written != "", F.coalesce(whole, F.lit(0.0)) + part)
+
+
+def ingredient_quantities(recipes: DataFrame) -> DataFrame:
+    """Split every ingredient line of ``recipes(line_id, ingredients)``.
+
+    One row per raw ingredient line that is not blank (``position`` from 1):
+    ``quantity`` as written ('1 1/2', '2-3'), ``amount`` its numeric value and
+    ``amount_to`` the upper end of a range, ``size`` a bracketed size after it
+    ('14 ounce'), ``unit`` when the next word is a known unit, ``food`` the
+    rest up to a comma or parenthesis, and ``note`` what follows ('chopped').
     """
     unit_alt = "|".join(sorted(UNITS, key=len, reverse=True))
-    pattern = _QTY + r"(?:(?i)(" + unit_alt + r")\b\.?\s+)?([^,(]*?)\s*(?:[,(]\s*(.*?)\)?\s*)?$"
-    r = read_recipes(spark, table_dir).where(F.col("ingredients").isNotNull())
-    lines = r.select("line_id", F.posexplode(F.split(F.col("ingredients"), "\n", -1)).alias("pos", "raw"))
-    lines = lines.where(F.trim(F.col("raw")) != "")
-    q = F.regexp_extract("raw", pattern, 1)
-    whole = F.regexp_extract(q, r"^(\d+(?:\.\d+)?)(?:\s|$)", 1).try_cast("double")
-    frac_num = F.regexp_extract(q, r"(\d+)/(\d+)$", 1).try_cast("double")
-    frac_den = F.regexp_extract(q, r"(\d+)/(\d+)$", 2).try_cast("double")
-    amount = F.when(q == "", None).otherwise(
-        F.coalesce(whole, F.lit(0.0)) + F.coalesce(frac_num / frac_den, F.lit(0.0))
+    pattern = (
+        rf"^\s*(?:(({_NUMBER})(?:\s*(?:-|–|to\b)\s*({_NUMBER}))?)\s*(?:\(([^)]*)\)\s*)?)?"
+        rf"(?:(?i)({unit_alt})\b\.?\s+)?([^,(]*?)\s*(?:[,(]\s*(.*?)\)?\s*)?$"
+    )
+    lines = recipes.where(F.col("ingredients").isNotNull()).select(
+        "line_id", F.posexplode(F.split(F.col("ingredients"), "\n", -1)).alias("pos", "raw")
     )
-    blank_to_null = lambda c: F.when(c != "", c)
+    lines = lines.where(F.trim(F.col("raw")) != "")
+
+    def part(i: int) -> Column:
+        found = F.trim(F.regexp_extract("raw", pattern, i))
+        return F.when(found != "", found)
+
     return lines.select(
         "line_id",
         (F.col("pos") + 1).cast("int").alias("position"),
         "raw",
-        blank_to_null(q).alias("quantity"),
-        amount.alias("amount"),
-        blank_to_null(F.lower(F.regexp_extract("raw", pattern, 2))).alias("unit"),
-        blank_to_null(F.trim(F.regexp_extract("raw", pattern, 3))).alias("food"),
-        blank_to_null(F.trim(F.regexp_extract("raw", pattern, 4))).alias("note"),
+        part(1).alias("quantity"),
+        _number_value(part(2)).alias("amount"),
+        _number_value(part(3)).alias("amount_to"),
+        part(4).alias("size"),
+        F.lower(part(5)).alias("unit"),
+        part(6).alias("food"),
+        part(7).alias("note"),
     )
 
 
+def ingredient_quantities_parse(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Quantity, unit, food and note of every ingredient line of the crawl."""
+    return ingredient_quantities(read_recipes(spark, table_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the reports
 
 
@@ -476,7 +489,7 @@ TIME_PROFILE_BY_YEAR_SQL = (
 )
 PUBLICATION_MONTH_COUNTS_SQL = (
     RECIPES_CTE
-    + ", m AS (SELECT CASE WHEN regexp_matches(datePublished, '^\\d{4}-\\d{2}-\\d{2}(T.*)?$') "
+    + f", m AS (SELECT CASE WHEN regexp_matches(datePublished, '{_FULL_DATE}') "
     "THEN date_trunc('month', CAST(try_strptime(substring(datePublished, 1, 10), '%Y-%m-%d') AS DATE)) END AS month "
     "FROM recipes) SELECT CAST(month AS DATE) AS month, count(*) AS n FROM m GROUP BY 1"
 )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.text import nfc, script_of_first_letter, space_tokens, utf16_length
+from larder.functions.text import item_counts, nfc, script_of_first_letter, space_tokens, utf16_length
 from larder.operators.counting import count_by, rank_top
 from larder.sources.sinks import as_text, key_value_lines, write_text
 from larder.sources.tables import read_table
@@ -61,24 +61,17 @@ def word_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     Each line contributes one row per distinct word with its local count, so
     the distinct-line count needs no second shuffle.
     """
-    lines = _lines(spark, table_dir).select(space_tokens(F.col("value")).alias("w"))
-    per_line = lines.select(
-        F.explode(
-            F.transform(
-                F.array_distinct("w"),
-                lambda x: F.struct(x.alias("word"), F.size(F.filter("w", lambda y: y == x)).alias("m")),
-            )
-        ).alias("e")
-    )
-    return per_line.groupBy(F.col("e.word").alias("word")).agg(
-        F.sum("e.m").cast("long").alias("n"), F.count(F.lit(1)).alias("lines")
+    per_line = _lines(spark, table_dir).select(F.explode(item_counts(space_tokens(F.col("value")))).alias("e"))
+    return per_line.groupBy(F.col("e.item").alias("word")).agg(
+        F.sum("e.n").cast("long").alias("n"), F.count(F.lit(1)).alias("lines")
     )
 
 
 def top_words(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The 100 most frequent words after NFC and full lower case."""
-    words = _words(spark, table_dir).select(F.lower(nfc(F.col("word"))).alias("word"))
-    counts = count_by(words, F.col("word"), "word")
+    """The 100 most frequent words after NFC and full lower case. Words are
+    counted as written first, so that each spelling is normalised once."""
+    written = count_by(_words(spark, table_dir), F.col("word"), "word")
+    counts = written.groupBy(F.lower(nfc(F.col("word"))).alias("word")).agg(F.sum("n").alias("n"))
     return rank_top(counts, [F.col("n").desc(), F.col("word")], 100).select("rank", "word", "n")
 
 
@@ -137,11 +130,13 @@ def text_line_profile(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def word_length_by_script(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Word occurrences per (script of the first letter, UTF-16 length)."""
-    w = _words(spark, table_dir)
-    return w.groupBy(
-        script_of_first_letter(F.col("word")).alias("script"), utf16_length(F.col("word")).alias("word_length")
-    ).agg(F.count(F.lit(1)).alias("n"))
+    """Word occurrences per (script of the first letter, UTF-16 length). The
+    script is looked up after counting, once per letter and length."""
+    letter = F.regexp_extract("word", r"\p{L}", 0)
+    counts = _words(spark, table_dir).groupBy(letter.alias("letter"), utf16_length(F.col("word")).alias("word_length")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return counts.groupBy(script_of_first_letter(F.col("letter")).alias("script"), "word_length").agg(F.sum("n").alias("n"))
 
 
 # ---------------------------------------------------------------- DuckDB statements of the reports

@@ -9,15 +9,13 @@ not one JSON object, or a ``ts.date`` present but not an integer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.text import blank
 from larder.sources.tables import read_table
 
-CORRUPT = "_corrupt_record"
-
 # The recipe record: every field nullable.
 RECIPE_SCHEMA = T.StructType(
     [
@@ -42,29 +40,14 @@ RECIPE_COLUMNS = [
     "recipeYield", "datePublished", "prepTime", "description",
 ]
 
-_PARSE_SCHEMA = T.StructType(RECIPE_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
-_NO_TS_SCHEMA = T.StructType(
-    [f for f in RECIPE_SCHEMA.fields if f.name != "ts"] + [T.StructField(CORRUPT, T.StringType())]
+# ``_id`` and ``ts`` are read as text, so that one of another shape than the
+# schema's is a field without a value and not a bad line.
+_PARSE_SCHEMA = T.ArrayType(
+    T.StructType([T.StructField(f.name, T.StringType()) for f in RECIPE_SCHEMA.fields])
 )
 # Passing options also keeps the optimiser from pruning the parse schema, so
 # every line is validated in full whichever fields a report reads.
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-
-
-def _reason(value: Column) -> Column:
-    """Why a bad line was rejected (only evaluated for bad lines)."""
-    t = F.trim(value)
-    ts_only = F.from_json(value, _NO_TS_SCHEMA, _PARSE_OPTIONS)
-    return (
-        F.when(t == "null", F.lit("JSON null instead of an object"))
-        .when(t.startswith("["), F.lit("JSON array instead of an object"))
-        .when(~t.startswith("{"), F.lit("not a JSON object"))
-        .when(
-            ts_only.isNotNull() & ts_only[CORRUPT].isNull(),
-            F.lit("ts.date is not an integer"),
-        )
-        .otherwise(F.lit("malformed JSON object or field of the wrong shape"))
-    )
+_PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_recipe_lines(lines: DataFrame) -> DataFrame:
@@ -75,27 +58,39 @@ def parse_recipe_lines(lines: DataFrame) -> DataFrame:
     :data:`RECIPE_COLUMNS` (null unless good).
     """
     value = F.col("value")
-    # The parse sits in a one-element explode: filters on its result cannot
-    # be pushed below a generator, so each line is parsed exactly once
-    # instead of once per filter and once per projection.
-    parsed = lines.select("*", F.explode(F.array(F.from_json(value, _PARSE_SCHEMA, _PARSE_OPTIONS))).alias("_r"))
-    r = F.col("_r")
-    status = (
-        F.when(blank(value), F.lit("blank"))
-        .when(r.isNull() | r[CORRUPT].isNotNull(), F.lit("bad"))
-        .otherwise(F.lit("good"))
+    # A line is read as the inside of an array: text after its object breaks
+    # the array, and a second object is a second element. Each parse sits in a
+    # one-element explode: filters on its result cannot be pushed below a
+    # generator, so it is done exactly once per line instead of once per filter
+    # and once per projection.
+    whole = F.from_json(F.concat(F.lit("["), value, F.lit("]")), _PARSE_SCHEMA, _PARSE_OPTIONS)
+    parsed = lines.select("*", F.explode(F.array(whole)).alias("_all"))
+    r = F.get("_all", F.lit(0))
+    parsed = parsed.select("*", F.explode(F.array(F.try_variant_get(F.try_parse_json(r["ts"]), "$.date", "variant"))).alias("_date"))
+    date_type = F.schema_of_variant("_date")
+    dated = F.col("_date").isNull() | date_type.isin("BIGINT", "VOID")
+    text = F.trim(value)
+    reason = (
+        F.when(text == "null", F.lit("JSON null instead of an object"))
+        .when(text.startswith("["), F.lit("JSON array instead of an object"))
+        .when(~text.startswith("{"), F.lit("not a JSON object"))
+        .when(F.size("_all") > 1, F.lit("more than one JSON object"))
+        .when(r.isNull(), F.lit("malformed JSON object"))
+        .when(~dated, F.lit("ts.date is not an integer"))
     )
+    is_good = (F.size("_all") == 1) & r.isNotNull() & dated
+    status = F.when(blank(value), F.lit("blank")).when(is_good, F.lit("good")).otherwise(F.lit("bad"))
     parsed = parsed.withColumn("status", status)
     good = F.col("status") == "good"
     fields = {
-        "oid": r["_id"]["oid"],
-        "ts_date": r["ts"]["date"],
+        "oid": F.get_json_object(r["_id"], "$.oid"),
+        "ts_date": F.try_variant_get("_date", "$", "bigint"),
         **{c: r[c] for c in RECIPE_COLUMNS if c not in ("oid", "ts_date")},
     }
     return parsed.select(
         *[c for c in lines.columns],
         "status",
-        F.when(F.col("status") == "bad", _reason(value)).alias("reason"),
+        F.when(F.col("status") == "bad", reason).alias("reason"),
         *[F.when(good, fields[c]).alias(c) for c in RECIPE_COLUMNS],
     )
 
