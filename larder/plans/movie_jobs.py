@@ -90,6 +90,34 @@ def run_reviews_tagged_union_job(spark: SparkSession, table_dir: str, out_dir: s
     write_text(union.select(F.concat_ws("\t", "tag", "line").alias("value")), out_dir)
 
 
+def join_reviews(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
+    """Each rating with its movie and its user; a side that is unknown is null.
+
+    Both joins find one row at most, so every rating stays exactly once.
+    Ratings of a very popular movie are split by Spark's handling of skewed
+    joins, which may divide the left side of a left join.
+    """
+    return ratings.join(movies, "movie_id", "left").join(users, "user_id", "left").select(
+        "line_id", "user_id", "movie_id", "rating", "ts", "title", "genres", "gender", "age", "occupation", "zip"
+    )
+
+
+def reviews_join_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One review table: every good rating line with its movie and its user."""
+    return join_reviews(read_ratings(spark, table_dir), read_movies(spark, table_dir), read_users(spark, table_dir))
+
+
+def run_reviews_join_job(spark: SparkSession, table_dir: str, table_out: str, reject_out: str) -> None:
+    """Write the review table, and the bad lines of all three files with their tag."""
+    parsers = {"movies_dat": parse_movies, "ratings_dat": parse_ratings, "users_dat": parse_users}
+    parsed = {name: parsers[name](read_table(spark, table_dir, name)) for _, name in MOVIE_SOURCES}
+    join_reviews(
+        ratings_table(parsed["ratings_dat"]), movies_table(parsed["movies_dat"]), users_table(parsed["users_dat"])
+    ).write.parquet(table_out)
+    bad = [bad_lines(parsed[name]).withColumn("tag", F.lit(tag)) for tag, name in MOVIE_SOURCES]
+    write_rejects(bad[0].unionByName(bad[1]).unionByName(bad[2]), reject_out)
+
+
 def reviews_source_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per source: lines, blank lines, repeated lines and bad lines."""
     parsers = {"movies_dat": parse_movies, "ratings_dat": parse_ratings, "users_dat": parse_users}

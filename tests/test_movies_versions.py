@@ -33,6 +33,19 @@ def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+def test_reviews_join(spark, tmp_tables):
+    folder = write_tables(spark, tmp_tables, {"ratings_dat": RATINGS, "movies_dat": MOVIES, "users_dat": USERS[1:]})
+    M.run_reviews_join_job(spark, folder, f"{folder}/reviews", f"{folder}/rejects")
+    got = {r.line_id: r for r in spark.read.parquet(f"{folder}/reviews").collect()}
+    assert sorted(got) == [0, 1, 2, 3, 4, 5, 6]
+    assert (got[0].title, got[0].genres, got[0].gender) == ("Alpha, The (1999)", ["Drama"], None)
+    assert (got[3].title, got[3].genres) == ("Beta", [])
+    assert (got[6].title, got[6].genres, got[6].gender, got[6].age, got[6].zip) == (None, None, "M", 38, "98107-1234")
+    rejects = [(r.tag, r.line_id) for r in spark.read.parquet(f"{folder}/rejects").collect()]
+    assert sorted(rejects) == [("1", 3), *[("2", i) for i in range(7, 14)], ("3", 2)]  # a blank line too
+    assert rows(M.reviews_join_job(spark, folder)) == rows(spark.read.parquet(f"{folder}/reviews"))
+
+
 def test_loads_and_current(spark, tmp_tables):
     folder = write_tables(spark, tmp_tables, {"ratings_dat": RATINGS, "movies_dat": MOVIES, "users_dat": USERS})
     assert [r.line_id for r in M.ratings_load(spark, folder).orderBy("line_id").collect()] == [0, 1, 2, 3, 4, 5, 6]
