@@ -183,16 +183,32 @@ def _first_pairs(members: DataFrame) -> DataFrame:
     return pairs.select(F.least("_id", "p").alias("a"), F.greatest("_id", "p").alias("b")).distinct()
 
 
-def _more_pairs(members: DataFrame, near: int) -> DataFrame:
-    """Pairs of a bucket that are not in one component yet. Members are sorted by
-    their next sketch, which brings the most similar ones together, and each
-    is paired with the ``near`` members after it: with all of them in a small
-    bucket, and with a number that does not grow in a large one."""
-    mixed = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    order = Window.partitionBy("bucket").orderBy("next", "_id")
-    after = F.array(*[F.lead(F.struct("_id", "component"), k).over(order) for k in range(1, near + 1)])
-    listed = members.join(mixed, "bucket", "left_semi").select("_id", "component", after.alias("after"))
-    pairs = listed.select("_id", F.explode(F.filter("after", lambda x: x["component"] != F.col("component"))["_id"]).alias("o"))
+def _more_pairs(members: DataFrame, near: int, shifts: list[int], sketches: int) -> DataFrame:
+    """Pairs of a bucket that are not in one component yet.
+
+    Without ``shifts``, members are sorted by their next sketch, which brings
+    similar ones together, and buckets of up to ``near + 1`` members are compared
+    in full. With them, larger buckets are split by a second sketch, the one
+    ``shift`` places on, so that only members with two equal sketches meet.
+    Each member is paired with the ``near`` after it and with the last one before
+    it that is in another component, so a text beside a large component meets
+    many of its members.
+    """
+    size = F.count(F.lit(1)).alias("n")
+    buckets = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), size)
+    mixed = buckets.where("lo < hi").where(F.col("n") > (near + 1 if shifts else 0)).select("bucket")
+    other = members.select("_id", "band", F.col("bucket").alias("next"), F.explode(F.lit(shifts or [1])).alias("shift"))
+    other = other.withColumn("band", F.pmod(F.col("band") - F.col("shift"), F.lit(sketches)))
+    listed = members.join(mixed, "bucket", "left_semi").join(other, ["_id", "band"], "inner" if shifts else "left")
+    group = ["bucket", "next"] if shifts else ["bucket"]
+    order = Window.partitionBy(*group).orderBy("next", F.xxhash64("_id", "bucket", "next"), "_id")
+    me, so_far = F.struct("_id", "component"), order.rowsBetween(Window.unboundedPreceding, 0)
+    after = [F.lead(me, k).over(order) for k in range(1, near + 1)]
+    listed = listed.select("*", F.array(*after).alias("after"), F.lag(me).over(order).alias("before"))
+    change = F.when(F.col("before.component") != F.col("component"), F.col("before"))
+    listed = listed.withColumn("last", F.last(change, ignorenulls=True).over(so_far))
+    others = F.filter(F.array_append("after", F.col("last")), lambda x: x["component"] != F.col("component"))
+    pairs = listed.select("_id", F.explode(others["_id"]).alias("o"))
     return pairs.select(F.least("_id", "o").alias("a"), F.greatest("_id", "o").alias("b")).distinct()
 
 
@@ -209,8 +225,8 @@ def near_duplicate_classes(
     Two texts at similarity 0.8 share a given sketch with a chance of about a
     third, so 24 sketches miss such a pair once in ten thousand. Inside a
     bucket of equal sketches everybody is first compared with one member; then
-    passes compare neighbours that are not connected yet, until a pass finds
-    no new link. Buckets of up to ``near + 1`` texts are so compared in full.
+    members that are not connected yet are compared, in full in buckets of up to
+    ``near + 1`` texts. Larger buckets are split by each second sketch in turn.
     """
     rows = docs.select("doc_id", word_hashes(F.col("text")).alias("words"), F.coalesce("text", F.lit("")).alias("text"))
     same = F.when(F.size("words") > 0, F.struct(F.xxhash64("words").alias("x"), F.xxhash64(F.lit(1), "words").alias("y")))
@@ -220,25 +236,24 @@ def near_duplicate_classes(
     first = stage(texts.select("_id"), "distinct-texts")
     words = docs.select(F.col("doc_id").alias("_id"), word_hashes(F.col("text")).alias("words")).where("size(words) > 0")
     sketched = words.mapInArrow(_sketch_batches(sketches, picks), "_id long, keys array<long>")
-    keys = sketched.join(first, "_id", "left_semi").select("_id", "keys", F.posexplode("keys").alias("band", "bucket"))
-    keys = keys.select("_id", "band", "bucket", F.get("keys", (F.col("band") + 1) % sketches).alias("next"))
+    keys = sketched.join(first, "_id", "left_semi").select("_id", F.posexplode("keys").alias("band", "bucket"))
     full = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stage(keys.join(full, "bucket", "left_semi"), "buckets")
     asked = words.join(members.select("_id").distinct(), "_id", "left_semi")
     needed = stage(asked.mapInArrow(_shingle_batches, "_id long, shingles array<long>"), "candidate-texts")
 
     links = stage(verify_pairs(_first_pairs(members), needed, similarity), "links")
-    tested = None
-    while True:
-        found = stage(connected_components(links), "components")
+    found, tested = stage(connected_components(links), "components"), None
+    second = list(range(1, sketches // 2 + 1))
+    for shifts in ([], *(second[k : k + 4] for k in range(0, len(second), 4))):
         placed = members.join(found.withColumnRenamed("node", "_id"), "_id", "left")
-        pairs = _more_pairs(placed.withColumn("component", F.coalesce("component", "_id")), near)
+        pairs = _more_pairs(placed.withColumn("component", F.coalesce("component", "_id")), near, shifts, sketches)
         pairs = stage(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        new = stage(verify_pairs(pairs, needed, similarity), "links")
-        if new.isEmpty():
-            break
         tested = pairs if tested is None else tested.unionAll(pairs)
-        links = links.unionAll(new)
+        new = stage(verify_pairs(pairs, needed, similarity), "links")
+        if not new.isEmpty():
+            links = links.unionAll(new)
+            found = stage(connected_components(links), "components")
     classes = texts.join(found.withColumnRenamed("node", "_id"), "_id", "left")
     classes = classes.select("same", F.coalesce("component", "_id").alias("class_id"))
     return known.join(classes, "same").select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))

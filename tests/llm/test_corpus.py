@@ -97,6 +97,24 @@ def test_near_duplicates(docs):
     assert len({got[i] for i in range(7, 21)}) == 14
 
 
+def test_near_duplicates_in_one_large_bucket(spark):
+    """Texts that share most of their words, but few of them enough: every class
+    equals the one found by comparing all pairs."""
+    rng = random.Random(9)
+    shared = [f"w{i}" for i in range(150)]
+    texts = [shared + [f"x{rng.randrange(10**6)}" for _ in range(rng.randrange(5, 60))] for _ in range(60)]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in order_minhash.near_duplicate_classes(df, near=2).collect()}
+    shingles = [np.array([hash(tuple(t[k : k + 5])) for k in range(len(t) - 4)]) for t in texts]
+    want = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if want[i] != want[j] and order_minhash.same_text(shingles[i], shingles[j], 0.8):
+                low, high = sorted((want[i], want[j]))
+                want = [low if c == high else c for c in want]
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_packing_keeps_every_token_within_the_budget(docs):
     rows = packing.pack_sequences(docs, packing.word_count(docs["text"]), buckets=4, context=512, batch_tokens=2048, block=7).collect()
     total, batches = Counter(), Counter()
