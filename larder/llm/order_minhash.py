@@ -7,6 +7,10 @@ an equal sketch only if they share those shingles in that order, which is
 likely for texts a few edits apart and unlikely for texts that merely use the
 same phrases. Texts with an equal sketch are candidates, and a banded alignment
 of their shingles decides.
+
+Where very many different texts share a template, comparing all candidates would
+cost the square of their number. There the rarest shingles of each text decide
+who meets: two near-duplicates always have one of them in common.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ PLACES = np.uint64((1 << 30) - 1)
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: Shingles worked on at a time, which bounds a task's memory.
 SLICE = 100_000
+#: Texts with a rare shingle in common that one task compares with each other, and pairs it lists at a time.
+BLOCK, PAIRS = 1_000, 1_000_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -54,10 +60,8 @@ def shingle_hashes(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray,
     return _mix(out), counts
 
 
-def order_sketches(words: np.ndarray, lengths: np.ndarray, sketches: int, picks: int) -> np.ndarray:
-    """One row of sketches for each text."""
-    shingles, counts = shingle_hashes(words, lengths)
-    starts = np.cumsum(counts) - counts
+def numbered(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Shingles of several texts, each mixed with the number of its occurrence in its text."""
     text = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
     own = shingles ^ _mix(text + np.uint64(1))
     order = np.argsort(own, kind="stable")
@@ -65,8 +69,15 @@ def order_sketches(words: np.ndarray, lengths: np.ndarray, sketches: int, picks:
     run = np.arange(len(own))
     occurrence = np.empty(len(own), np.uint64)
     occurrence[order] = run - np.maximum.accumulate(np.where(new, run, 0))
-    labels = _mix(shingles + occurrence * np.uint64(0x9E3779B97F4A7C15))
-    place = np.arange(len(own), dtype=np.uint64) - np.repeat(starts.astype(np.uint64), counts)
+    return _mix(shingles + occurrence * np.uint64(0x9E3779B97F4A7C15))
+
+
+def order_sketches(words: np.ndarray, lengths: np.ndarray, sketches: int, picks: int) -> np.ndarray:
+    """One row of sketches for each text."""
+    shingles, counts = shingle_hashes(words, lengths)
+    starts = np.cumsum(counts) - counts
+    labels = numbered(shingles, counts)
+    place = np.arange(len(labels), dtype=np.uint64) - np.repeat(starts.astype(np.uint64), counts)
     odd = np.random.default_rng(7).integers(1 << 62, size=sketches).astype(np.uint64) * np.uint64(2) + np.uint64(1)
     out = np.empty((len(counts), sketches), np.uint64)
     for k in range(sketches):
@@ -183,25 +194,23 @@ def _first_pairs(members: DataFrame) -> DataFrame:
     return pairs.select(F.least("_id", "p").alias("a"), F.greatest("_id", "p").alias("b")).distinct()
 
 
-def _more_pairs(members: DataFrame, near: int, shifts: list[int], sketches: int) -> DataFrame:
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """``(bucket, n)`` for buckets whose members are not all in one component yet."""
+    ends = F.min("component").alias("lo"), F.max("component").alias("hi")
+    return members.groupBy("bucket").agg(*ends, F.count(F.lit(1)).alias("n")).where("lo < hi").select("bucket", "n")
+
+
+def _more_pairs(members: DataFrame, near: int) -> DataFrame:
     """Pairs of a bucket that are not in one component yet.
 
-    Without ``shifts``, members are sorted by their next sketch, which brings
-    similar ones together, and buckets of up to ``near + 1`` members are compared
-    in full. With them, larger buckets are split by a second sketch, the one
-    ``shift`` places on, so that only members with two equal sketches meet.
-    Each member is paired with the ``near`` after it and with the last one before
-    it that is in another component, so a text beside a large component meets
-    many of its members.
+    Members are sorted by their next sketch, which brings similar ones together.
+    Each is paired with the ``near`` after it, so buckets of up to ``near + 1``
+    members are compared in full, and with the last one before it that is in
+    another component, so a text beside a large component meets many of its members.
     """
-    size = F.count(F.lit(1)).alias("n")
-    buckets = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), size)
-    mixed = buckets.where("lo < hi").where(F.col("n") > (near + 1 if shifts else 0)).select("bucket")
-    other = members.select("_id", "band", F.col("bucket").alias("next"), F.explode(F.lit(shifts or [1])).alias("shift"))
-    other = other.withColumn("band", F.pmod(F.col("band") - F.col("shift"), F.lit(sketches)))
-    listed = members.join(mixed, "bucket", "left_semi").join(other, ["_id", "band"], "inner" if shifts else "left")
-    group = ["bucket", "next"] if shifts else ["bucket"]
-    order = Window.partitionBy(*group).orderBy("next", F.xxhash64("_id", "bucket", "next"), "_id")
+    other = members.select("_id", (F.col("band") - 1).alias("band"), F.col("bucket").alias("next"))
+    listed = members.join(_mixed_buckets(members), "bucket", "left_semi").join(other, ["_id", "band"], "left")
+    order = Window.partitionBy("bucket").orderBy("next", F.xxhash64("_id", "bucket", "next"), "_id")
     me, so_far = F.struct("_id", "component"), order.rowsBetween(Window.unboundedPreceding, 0)
     after = [F.lead(me, k).over(order) for k in range(1, near + 1)]
     listed = listed.select("*", F.array(*after).alias("after"), F.lag(me).over(order).alias("before"))
@@ -212,6 +221,86 @@ def _more_pairs(members: DataFrame, near: int, shifts: list[int], sketches: int)
     return pairs.select(F.least("_id", "o").alias("a"), F.greatest("_id", "o").alias("b")).distinct()
 
 
+def _numbered_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = np.asarray(batch.column("shingles").value_lengths()).astype(np.int64)
+        if len(counts):
+            labels = numbered(batch.column("shingles").flatten().to_numpy(zero_copy_only=False).view(np.uint64), counts)
+            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(ends, labels.view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("_id"), lists], ["_id", "labels"])
+
+
+def _cell_pairs(similarity: float):
+    """Lists the pairs of each cell that can be near-duplicates and are in different
+    components, from rows sorted by cell and component."""
+
+    def listed(rows: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        cell, component, ids, n, place, side = (rows[x] for x in ("cell", "component", "_id", "n", "place", "side"))
+        at = np.arange(len(cell))
+        cells = np.flatnonzero(cell[1:] != cell[:-1]) + 1
+        runs = np.flatnonzero((cell[1:] != cell[:-1]) | (component[1:] != component[:-1])) + 1
+        first = np.append(runs, len(cell))[np.searchsorted(runs, at, "right")]
+        count = np.append(cells, len(cell))[np.searchsorted(cells, at, "right")] - first
+        total, begin = np.cumsum(count), 0
+        while begin < len(cell):
+            base = total[begin] - count[begin]
+            end = max(begin + 1, int(np.searchsorted(total, base + PAIRS, "right")))
+            own = count[begin:end]
+            i = np.repeat(at[begin:end], own)
+            j = np.arange(len(i)) + np.repeat(first[begin:end] - (np.cumsum(own) - own), own)
+            # No more than the shingles from this one on can be common, if it is the first that is.
+            rest = np.minimum(n[i] - place[i], n[j] - place[j]) + 1
+            good = (rest >= similarity * (n[i] + n[j]) / (1 + similarity) - 1e-9) & ((side[i] != side[j]) | (side[i] == 2))
+            a, b = ids[i[good]], ids[j[good]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            begin = end
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, np.ndarray] = {}
+        for batch in batches:
+            new = {x: batch.column(x).to_numpy(zero_copy_only=False) for x in batch.schema.names}
+            held = {x: np.concatenate([held[x], v]) for x, v in new.items()} if held else new
+            # The last cell may go on in the next batch.
+            done = int(np.searchsorted(held["cell"], held["cell"][-1])) if len(held["cell"]) else 0
+            if done:
+                yield from listed({x: v[:done] for x, v in held.items()})
+                held = {x: v[done:] for x, v in held.items()}
+        if held:
+            yield from listed(held)
+
+    return pairs
+
+
+def rare_shingle_pairs(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of ``texts(_id, component, shingles)`` in different
+    components, among them every pair of near-duplicates.
+
+    Near-duplicates have at least ``similarity`` of the shingles of either text
+    in common. So if all texts sort their shingles in one order, two of them share
+    one of the first, as many as may differ and one more. The order is rarest
+    first, which leaves out what a template gives to all. Texts that share such a
+    shingle are dealt into blocks, and each two blocks meet in a cell of their own.
+    """
+    labels = texts.select("_id", "shingles").mapInArrow(_numbered_batches, "_id long, labels array<long>")
+    each = stage(labels.select("_id", F.size("labels").alias("n"), F.explode("labels").alias("label")), "shingles")
+    ranked = each.join(each.groupBy("label").agg(F.count(F.lit(1)).alias("texts")), "label")
+    ranked = ranked.withColumn("place", F.row_number().over(Window.partitionBy("_id").orderBy("texts", "label")))
+    first = ranked.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1).where("texts > 1")
+    first = stage(first.join(texts.select("_id", "component"), "_id").drop("texts"), "rare-shingles")
+
+    ends = F.min("component").alias("lo"), F.max("component").alias("hi")
+    shared = first.groupBy("label").agg(*ends, F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).where("lo < hi")
+    dealt = first.join(shared.select("label", "blocks"), "label")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("_id", "label"), F.col("blocks")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    side = F.when(F.col("own") == F.col("other"), 2).when(F.col("own") < F.col("other"), 0).otherwise(1)
+    cell = F.xxhash64("label", F.least("own", "other"), F.greatest("own", "other"))
+    cells = dealt.select(cell.alias("cell"), "component", "_id", "n", "place", side.alias("side"))
+    cells = cells.repartition("cell").sortWithinPartitions("cell", "component")
+    return cells.mapInArrow(_cell_pairs(similarity), "a long, b long").distinct()
+
+
 def near_duplicate_classes(
     docs: DataFrame, similarity: float = 0.8, sketches: int = 24, picks: int = 5, near: int = 8
 ) -> DataFrame:
@@ -226,7 +315,8 @@ def near_duplicate_classes(
     third, so 24 sketches miss such a pair once in ten thousand. Inside a
     bucket of equal sketches everybody is first compared with one member; then
     members that are not connected yet are compared, in full in buckets of up to
-    ``near + 1`` texts. Larger buckets are split by each second sketch in turn.
+    ``near + 1`` texts. Texts of larger buckets that are still in several
+    components are compared wherever their rarest shingles allow a link.
     """
     rows = docs.select("doc_id", word_hashes(F.col("text")).alias("words"), F.coalesce("text", F.lit("")).alias("text"))
     same = F.when(F.size("words") > 0, F.struct(F.xxhash64("words").alias("x"), F.xxhash64(F.lit(1), "words").alias("y")))
@@ -243,17 +333,21 @@ def near_duplicate_classes(
     needed = stage(asked.mapInArrow(_shingle_batches, "_id long, shingles array<long>"), "candidate-texts")
 
     links = stage(verify_pairs(_first_pairs(members), needed, similarity), "links")
-    found, tested = stage(connected_components(links), "components"), None
-    second = list(range(1, sketches // 2 + 1))
-    for shifts in ([], *(second[k : k + 4] for k in range(0, len(second), 4))):
-        placed = members.join(found.withColumnRenamed("node", "_id"), "_id", "left")
-        pairs = _more_pairs(placed.withColumn("component", F.coalesce("component", "_id")), near, shifts, sketches)
-        pairs = stage(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = pairs if tested is None else tested.unionAll(pairs)
-        new = stage(verify_pairs(pairs, needed, similarity), "links")
-        if not new.isEmpty():
-            links = links.unionAll(new)
-            found = stage(connected_components(links), "components")
+    found = stage(connected_components(links), "components")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        known = rows.join(found.withColumnRenamed("node", "_id"), "_id", "left")
+        return known.withColumn("component", F.coalesce("component", "_id"))
+
+    tested = stage(_more_pairs(placed(members), near), "pairs")
+    links = links.unionAll(stage(verify_pairs(tested, needed, similarity), "links"))
+    found = stage(connected_components(links), "components")
+    large = _mixed_buckets(placed(members)).where(F.col("n") > near + 1)
+    open_texts = members.join(large, "bucket", "left_semi").select("_id").distinct()
+    pairs = rare_shingle_pairs(placed(needed.join(open_texts, "_id", "left_semi")), similarity)
+    pairs = stage(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+    links = links.unionAll(stage(verify_pairs(pairs, needed, similarity), "links"))
+    found = stage(connected_components(links), "components")
     classes = texts.join(found.withColumnRenamed("node", "_id"), "_id", "left")
     classes = classes.select("same", F.coalesce("component", "_id").alias("class_id"))
     return known.join(classes, "same").select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"))

@@ -115,6 +115,18 @@ def test_near_duplicates_in_one_large_bucket(spark):
     assert [got[i] for i in range(len(texts))] == want
 
 
+def test_near_duplicates_in_a_large_family(spark, monkeypatch):
+    """Many different texts on one template: each pair of near-duplicates among them is found, and nothing else."""
+    monkeypatch.setattr(order_minhash, "BLOCK", 50)
+    shared, texts = [f"w{i}" for i in range(150)], []
+    for k in range(300):
+        own = [f"x{k}y{i}" for i in range(21)]
+        texts += [shared + own + [f"{side}{k}y{i}" for i in range(19)] for side in "ab"]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in order_minhash.near_duplicate_classes(df, near=2).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_packing_keeps_every_token_within_the_budget(docs):
     rows = packing.pack_sequences(docs, packing.word_count(docs["text"]), buckets=4, context=512, batch_tokens=2048, block=7).collect()
     total, batches = Counter(), Counter()
