@@ -31,6 +31,8 @@ PLACES = np.uint64((1 << 30) - 1)
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: Shingles worked on at a time, which bounds a task's memory.
 SLICE = 100_000
+#: Up to so many shingles a text is also compared without an equal sketch.
+SHORT = 32
 #: Texts with a rare shingle in common that one task compares with each other, and pairs it lists at a time.
 BLOCK, PAIRS = 1_000, 1_000_000
 
@@ -312,7 +314,9 @@ def near_duplicate_classes(
     Texts without a word are alike only when equal; null and empty texts are.
 
     Two texts at similarity 0.8 share a given sketch with a chance of about a
-    third, so 24 sketches miss such a pair once in ten thousand. Inside a
+    third, so 24 sketches miss such a pair once in ten thousand. Short texts have
+    fewer shingles to pick from and miss more often, so texts of up to ``SHORT``
+    shingles are compared by their rarest shingles, which misses none. Inside a
     bucket of equal sketches everybody is first compared with one member; then
     members that are not connected yet are compared, in full in buckets of up to
     ``near + 1`` texts. Texts of larger buckets that are still in several
@@ -329,7 +333,9 @@ def near_duplicate_classes(
     keys = sketched.join(first, "_id", "left_semi").select("_id", F.posexplode("keys").alias("band", "bucket"))
     full = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stage(keys.join(full, "bucket", "left_semi"), "buckets")
-    asked = words.join(members.select("_id").distinct(), "_id", "left_semi")
+    shared = members.select("_id", F.lit(True).alias("shared")).distinct()
+    asked = words.join(first, "_id", "left_semi").join(shared, "_id", "left")
+    asked = asked.where(F.col("shared") | (F.size("words") < SHORT + SHINGLE)).select("_id", "words")
     needed = stage(asked.mapInArrow(_shingle_batches, "_id long, shingles array<long>"), "candidate-texts")
 
     links = stage(verify_pairs(_first_pairs(members), needed, similarity), "links")
@@ -343,7 +349,8 @@ def near_duplicate_classes(
     links = links.unionAll(stage(verify_pairs(tested, needed, similarity), "links"))
     found = stage(connected_components(links), "components")
     large = _mixed_buckets(placed(members)).where(F.col("n") > near + 1)
-    open_texts = members.join(large, "bucket", "left_semi").select("_id").distinct()
+    open_texts = members.join(large, "bucket", "left_semi").select("_id")
+    open_texts = open_texts.unionAll(needed.where(F.size("shingles") <= SHORT).select("_id")).distinct()
     pairs = rare_shingle_pairs(placed(needed.join(open_texts, "_id", "left_semi")), similarity)
     pairs = stage(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
     links = links.unionAll(stage(verify_pairs(pairs, needed, similarity), "links"))

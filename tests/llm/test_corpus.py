@@ -127,6 +127,20 @@ def test_near_duplicates_in_a_large_family(spark, monkeypatch):
     assert got == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_near_duplicates_of_a_few_words(spark):
+    """Texts of 8 to 12 words, and each without its first or last word, against all pairs."""
+    rng, texts = random.Random(5), []
+    for i in range(200):
+        text = sentence(rng, 8 + i % 5).split()
+        texts += [text, text[1:] if i % 2 else text[:-1]]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in order_minhash.near_duplicate_classes(df).collect()}
+    shingles = [np.array([hash(tuple(t[k : k + 5])) for k in range(len(t) - 4)]) for t in texts]
+    links = [(i, j) for j in range(len(texts)) for i in range(j) if order_minhash.same_text(shingles[i], shingles[j], 0.8)]
+    want = {i: i for i in range(len(texts))} | {j: i for i, j in links}
+    assert len(links) == 160 and got == want
+
+
 def test_packing_keeps_every_token_within_the_budget(docs):
     rows = packing.pack_sequences(docs, packing.word_count(docs["text"]), buckets=4, context=512, batch_tokens=2048, block=7).collect()
     total, batches = Counter(), Counter()
