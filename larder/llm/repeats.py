@@ -10,7 +10,10 @@ the array is built in parts that need nothing from each other. Every window of
 ``least`` bytes has an anchor, the piece with the smallest hash in it. Equal
 windows have equal anchors, so the part an anchor belongs to sees all their
 copies. Anchors that occur once are found first, from hashes alone, and their
-windows, most of the corpus, are never moved.
+windows, most of the corpus, are never moved. Anchors that occur very often, as in
+a passage of every third document or a long run of one character, would fill one
+part. Their windows are first reduced to one row per string and piece of text, and
+only the smallest document of each string comes back.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from larder.session import scratch_path
 BUCKET_BYTES, PART_BYTES = 16_000_000, 8_000_000
 #: Bytes in an anchor, and bytes of text taken at a time.
 ANCHOR, SLICE = 20, 1_000_000
+#: Occurrences up to which the windows of an anchor are sorted in one part.
+COMMON = 10_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -90,6 +95,25 @@ def _document_anchors(rows: pd.DataFrame, least: int) -> Iterator[tuple[np.ndarr
         begin = end
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def window_hashes(data: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit hashes of each window ``data[start : start + least]``, together
+    long enough that different strings never meet in practice."""
+    x, y = np.zeros(len(starts), np.uint64), np.ones(len(starts), np.uint64)
+    for at in range(0, least, 8):
+        word = np.zeros(len(starts), np.uint64)
+        for k in range(at, min(at + 8, least)):
+            word = word << np.uint64(8) | data[starts + k]
+        x, y = _mix(x + word), _mix((y ^ word) * np.uint64(0x9E3779B97F4A7C15))
+    return x.view(np.int64), y.view(np.int64)
+
+
 def repeated_windows(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, least: int) -> np.ndarray:
     """For each window ``data[start : start + least]`` whether a smaller document has it too.
 
@@ -124,38 +148,70 @@ def repeated_spans(texts: DataFrame, parts: int, least: int) -> DataFrame:
 
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
         found = [h for _, h, *_ in _document_anchors(rows.sort_values("doc_id"), least)]
-        hashes = np.concatenate(found) if found else np.zeros(0, np.uint64)
+        hashes, counts = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
         part = hashes % np.uint64(parts)
-        out = [(p, rows["bucket"].iloc[0], hashes[part == p].tobytes()) for p in range(parts)]
-        return pd.DataFrame(out, columns=["part", "bucket", "hashes"])
+        out = [(p, rows["bucket"].iloc[0], hashes[part == p].tobytes(), counts[part == p].astype("i8").tobytes()) for p in range(parts)]
+        return pd.DataFrame(out, columns=["part", "bucket", "hashes", "counts"])
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
         asked = [np.frombuffer(x, np.uint64) for x in rows["hashes"]]
-        every = np.sort(np.concatenate(asked))
-        often = np.unique(every[1:][every[1:] == every[:-1]])
-        bits = [np.packbits(np.isin(x, often)).tobytes() for x in asked]
-        return pd.DataFrame({"part": rows["part"], "bucket": rows["bucket"], "often": bits})
+        every, place = np.unique(np.concatenate(asked), return_inverse=True)
+        total = np.zeros(len(every), np.int64)
+        np.add.at(total, place, np.frombuffer(b"".join(rows["counts"]), np.int64))
+        own = np.split(total[place], np.cumsum([len(x) for x in asked])[:-1])
+        often = [x[(n > 1) & (n <= COMMON)].tobytes() for x, n in zip(asked, own, strict=True)]
+        common = [x[n > COMMON].tobytes() for x, n in zip(asked, own, strict=True)]
+        return pd.DataFrame({"bucket": rows["bucket"], "often": often, "common": common})
 
     def send(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        bits = {p: np.unpackbits(np.frombuffer(x, np.uint8)) for p, x in zip(answers["part"], answers["often"], strict=True)}
-        read = np.zeros(parts, np.int64)
+        often = np.sort(np.frombuffer(b"".join(answers["often"]), np.uint64))
         sent: list[list[tuple]] = [[] for _ in range(parts)]
         for data, hashes, place, first, after in _document_anchors(rows.sort_values("doc_id"), least):
-            part = (hashes % np.uint64(parts)).astype(np.int64)
-            for p in np.unique(part):
+            part = np.where(_among(hashes, often), (hashes % np.uint64(parts)).astype(np.int64), -1)
+            for p in np.unique(part[part >= 0]):
                 own = np.flatnonzero(part == p)
-                own = own[bits[p][read[p] : read[p] + len(own)] == 1]
-                read[p] += (part == p).sum()
-                if len(own):
-                    size = after[own] - first[own] + least - 1
-                    at = np.arange(size.sum()) + np.repeat(first[own] - (np.cumsum(size) - size), size)
-                    sent[p].append((data[at], size, place[0][own], place[1][own]))
+                size = after[own] - first[own] + least - 1
+                at = np.arange(size.sum()) + np.repeat(first[own] - (np.cumsum(size) - size), size)
+                sent[p].append((data[at], size, place[0][own], place[1][own]))
         out = [
             (p, rows["bucket"].iloc[0], *(np.concatenate(x).astype(t).tobytes() for x, t in zip(zip(*s), ("u1", "i8", "i8", "i8"))))
             for p, s in enumerate(sent) if s
         ]
         return pd.DataFrame(out, columns=["part", "bucket", "data", "sizes", "docs", "starts"])
 
+    def common_windows(rows: pd.DataFrame, answers: pd.DataFrame) -> Iterator[tuple[np.ndarray, ...]]:
+        """Windows of common anchors, some at a time: two hashes, document and start of each."""
+        common = np.sort(np.frombuffer(b"".join(answers["common"]), np.uint64))
+        if not len(common):
+            return
+        for data, hashes, place, first, after in _document_anchors(rows.sort_values("doc_id"), least):
+            own = np.flatnonzero(_among(hashes, common))
+            if len(own):
+                count = after[own] - first[own]
+                shift = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                x, y = window_hashes(data, np.repeat(first[own], count) + shift, least)
+                yield x, y, np.repeat(place[0][own], count), np.repeat(place[1][own], count) + shift
+
+    def reduce(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"x": [], "y": [], "doc_id": []}, dtype="int64")]
+        for x, y, docs, _ in common_windows(rows, answers):
+            found.append(pd.DataFrame({"x": x, "y": y, "doc_id": docs}).groupby(["x", "y"], as_index=False).min())
+        out = pd.concat(found).groupby(["x", "y"], as_index=False).min()
+        return out.assign(bucket=rows["bucket"].iloc[0] if len(rows) else 0)
+
+    def mark(key: tuple, rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        answers = known[known["common"].notna()]
+        smallest = known[known["common"].isna()][["x", "y", "doc_id"]].rename(columns={"doc_id": "smallest"})
+        out = [pd.DataFrame({"bucket": [], "doc_id": [], "start": [], "end": []}, dtype="int64")]
+        for x, y, docs, starts in common_windows(rows, answers) if len(smallest) else ():
+            each = pd.DataFrame({"x": x, "y": y, "doc_id": docs, "start": starts}).merge(smallest, on=["x", "y"])
+            each = each[each["doc_id"] > each["smallest"]].sort_values(["doc_id", "start"])
+            doc, start = each["doc_id"].to_numpy(), each["start"].to_numpy()
+            new = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)])[: len(doc)])
+            last = np.append(new[1:], len(doc))[: len(new)] - 1
+            out.append(pd.DataFrame({"bucket": key[0], "doc_id": doc[new], "start": start[new], "end": start[last] + least}))
+        return pd.concat(out)
+
     def match(rows: pd.DataFrame) -> pd.DataFrame:
         join = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
         data, sizes, docs, starts = join("data", "u1"), join("sizes", "i8"), join("docs", "i8"), join("starts", "i8")
@@ -174,12 +230,23 @@ def repeated_spans(texts: DataFrame, parts: int, least: int) -> DataFrame:
             "bucket": buckets[row], "doc_id": docs[row], "start": starts[row] + shift[first], "end": starts[row] + shift[last] + least,
         })
 
-    asked = texts.groupBy("bucket").applyInPandas(ask, "part int, bucket int, hashes binary")
-    answers = asked.groupBy("part").applyInPandas(answer, "part int, bucket int, often binary")
+    asked = texts.groupBy("bucket").applyInPandas(ask, "part int, bucket int, hashes binary, counts binary")
+    answers = stage(asked.groupBy("part").applyInPandas(answer, "bucket int, often binary, common binary"), "anchors")
     sent = texts.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInPandas(
         send, "part int, bucket int, data binary, sizes binary, docs binary, starts binary"
     )
-    return sent.groupBy("part").applyInPandas(match, "bucket int, doc_id long, start long, end long")
+    spans = sent.groupBy("part").applyInPandas(match, "bucket int, doc_id long, start long, end long")
+    common = answers.where(F.length("common") > 0).select("bucket", "common")
+    if common.isEmpty():
+        return spans
+    held = texts.join(common.select("bucket").distinct(), "bucket", "left_semi")
+    strings = held.groupBy("bucket").cogroup(common.groupBy("bucket")).applyInPandas(reduce, "x long, y long, doc_id long, bucket int")
+    strings = stage(strings, "common-strings")
+    smallest = strings.groupBy("x", "y").agg(F.min("doc_id").alias("smallest"))
+    back = strings.join(smallest, ["x", "y"]).select("bucket", "x", "y", F.col("smallest").alias("doc_id"), F.lit(None).cast("binary").alias("common"))
+    none = F.lit(0).cast("long")
+    back = back.unionAll(common.select("bucket", none.alias("x"), none.alias("y"), none.alias("doc_id"), "common"))
+    return spans.unionAll(held.groupBy("bucket").cogroup(back.groupBy("bucket")).applyInPandas(mark, "bucket int, doc_id long, start long, end long"))
 
 
 def _cut(rows: pd.DataFrame, spans: pd.DataFrame) -> pd.DataFrame:

@@ -152,7 +152,10 @@ def test_packing_keeps_every_token_within_the_budget(docs):
     assert total == {i: len(t.split()) for i, t in texts_of(docs).items()} and max(batches.values()) <= 2048
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("common", [10_000, 3])
+def test_repeated_passages(docs, monkeypatch, common):
+    """Also with anchors that count as common from four occurrences on."""
+    monkeypatch.setattr(repeats, "COMMON", common)
     first, least = {}, 50
     got = {r["doc_id"]: r for r in repeats.remove_repeats(docs).collect()}
     for i, text in sorted(texts_of(docs).items()):
@@ -165,6 +168,19 @@ def test_repeated_passages(docs):
         assert got[i]["n_spans"] == sum(k - 1 not in gone for k in gone)
 
 
+def test_a_run_of_one_character_does_not_fill_one_part(spark, monkeypatch):
+    sort = repeats.repeated_windows
+
+    def limited(data, starts, docs, least):
+        assert len(starts) < 30_000
+        return sort(data, starts, docs, least)
+
+    monkeypatch.setattr(repeats, "repeated_windows", limited)
+    texts = spark.createDataFrame([(i, 0, "-" * 20_000 + str(i)) for i in range(3)], "doc_id long, bucket int, text string")
+    spans = repeats.repeated_spans(texts, 1, 50).collect()
+    assert {(r["doc_id"], r["start"], r["end"]) for r in spans} == {(1, 0, 20_000), (2, 0, 20_000)}
+
+
 def test_range_coding_round_trip_and_damage():
     ids = np.minimum(np.random.default_rng(1).zipf(1.3, size=1_200_000), 5000).astype(np.uint32)
     for part in (ids[:0], ids[:1], ids[:1025], ids):
