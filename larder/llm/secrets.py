@@ -27,10 +27,10 @@ BASE = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 
-#: Weak candidates: a run of secret-like characters of usual key length with
-#: upper case, lower case and digits, and the address of a service.
+#: Weak candidates: a run of 20 or more secret-like characters with upper
+#: case, lower case and digits, and the address of a service.
 WEAK = {
-    "key": r"(?<![A-Za-z0-9+/=_-])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,88}={0,2}(?![A-Za-z0-9+/=_-])",
+    "key": r"(?<![A-Za-z0-9+/=_-])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/=_-])",
     "endpoint": r"(?<![A-Za-z0-9])(?:https?|wss?|jdbc:[a-z]+|amqps?|redis|mongodb|postgres(?:ql)?|mysql|s3)://[^\x20\x09-\x0D\"'<>]+",
 }
 KINDS = [*BASE, *WEAK]

@@ -73,6 +73,14 @@ def test_secrets(spark):
     assert got[0]["base_sha256"] == hashlib.sha256(f"access:2:{a}".encode()).hexdigest()
 
 
+def test_a_long_session_token_beside_an_access_key(spark):
+    """The credentials are made up for the test."""
+    key, token = "AKIA" + "Q7" * 8, "Fw0GzX9/" * 50 + "=="
+    df = spark.createDataFrame([(0, f"{key} {token}"), (1, token)], "doc_id long, text string")
+    got = {r["doc_id"]: r["spans"] for r in secrets.scan_secrets(df).collect()}
+    assert got == {0: f"access:0:{len(key)},key:{len(key) + 1}:{len(key) + 1 + len(token)}", 1: ""}
+
+
 def test_cuckoo_filter_deletes():
     h = np.random.default_rng(1).integers(1 << 62, size=20_000).astype(np.uint64)
     f = CuckooFilter.build(h[:10_000])
