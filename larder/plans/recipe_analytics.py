@@ -20,6 +20,7 @@ from larder.operators.counting import count_by, rank_top
 from larder.sources.recipes import (
     RECIPE_COLUMNS,
     RECIPE_SCHEMA,
+    lines_with_one_object,
     read_parsed_recipes,
     read_recipes,
     rejected_lines,
@@ -275,7 +276,7 @@ def recipe_unknown_keys(spark: SparkSession, table_dir: str) -> DataFrame:
     known = [f.name for f in RECIPE_SCHEMA.fields]
     parts = []
     for table in ("recipe_json", "recipe_updates"):
-        lines = read_table(spark, table_dir, table, "value")
+        lines = lines_with_one_object(read_table(spark, table_dir, table, "value"))
         keys = F.array_distinct(F.json_object_keys(F.col("value")))
         parts.append(lines.select(F.lit(table).alias("table_name"), F.explode(keys).alias("json_key")))
     union = parts[0].unionAll(parts[1])

@@ -9,7 +9,7 @@ not one JSON object, or a ``ts.date`` present but not an integer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,14 +40,50 @@ RECIPE_COLUMNS = [
     "recipeYield", "datePublished", "prepTime", "description",
 ]
 
-# ``_id`` and ``ts`` are read as text, so that one of another shape than the
-# schema's is a field without a value and not a bad line.
-_PARSE_SCHEMA = T.ArrayType(
-    T.StructType([T.StructField(f.name, T.StringType()) for f in RECIPE_SCHEMA.fields])
-)
 # Passing options also keeps the optimiser from pruning the parse schema, so
 # every line is validated in full whichever fields a report reads.
-_PARSE_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# How the JSON reader prints a number whose text may have been another one.
+_REPRINTED = r'^(0|-?[0-9]+[.][0-9]+(E-?[0-9]+)?|"-?Infinity")$'
+# The next number of a JSON text. What lies before it, whole strings included, is skipped.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,}\]])'
+
+
+def _number_as_written(field: str, parsed: Column) -> Column:
+    """A number in a text field keeps its text, such as ``1.50``: the few lines
+    that may have one are read again with every number in quotes."""
+    quoted = F.regexp_replace("value", _NEXT_NUMBER, '$1"$2"')
+    again = F.from_json(quoted, T.StructType([RECIPE_SCHEMA[field]]), _OPTIONS)
+    return F.when(parsed.rlike(_REPRINTED), again[field]).otherwise(parsed)
+
+
+def _with_objects(lines: DataFrame, fields: T.StructType) -> DataFrame:
+    """``lines`` with ``_all``, the JSON objects in ``value`` and its hash.
+
+    A line is read as the first of two elements of an array; the second holds
+    the line's hash. Only a line that is one whole object leaves both in their
+    places: text after it breaks the array or ends it early, and a second
+    object is a third element. The parse sits in a one-element explode: filters
+    on its result cannot be pushed below a generator, so it is done exactly once
+    per line instead of once per filter and once per projection.
+    """
+    value = F.col("value")
+    end = F.concat(F.lit(',{"ts":{"date":'), F.xxhash64(value).cast("string"), F.lit("}}]"))
+    whole = F.from_json(F.concat(F.lit("["), value, end), T.ArrayType(fields), _OPTIONS)
+    return lines.select("*", F.explode(F.array(whole)).alias("_all"))
+
+
+def _is_single() -> Column:
+    """Whether ``_all`` is one object and the hash that closes the line."""
+    last = F.get("_all", F.size("_all") - 1)
+    closed = last["ts"]["date"] == F.xxhash64("value")
+    return F.coalesce((F.size("_all") == 2) & F.get("_all", F.lit(0)).isNotNull() & closed, F.lit(False))
+
+
+def lines_with_one_object(lines: DataFrame) -> DataFrame:
+    """The lines that hold exactly one JSON object, whatever its keys and types."""
+    return _with_objects(lines, T.StructType([RECIPE_SCHEMA["ts"]])).where(_is_single()).drop("_all")
 
 
 def parse_recipe_lines(lines: DataFrame) -> DataFrame:
@@ -55,37 +91,31 @@ def parse_recipe_lines(lines: DataFrame) -> DataFrame:
 
     Keeps every input column and adds ``status`` ('good', 'blank' or 'bad'),
     ``reason`` (bad lines only) and the flat recipe fields of
-    :data:`RECIPE_COLUMNS` (null unless good).
+    :data:`RECIPE_COLUMNS` (null unless good). Of a key given twice the last
+    value counts.
     """
     value = F.col("value")
-    # A line is read as the inside of an array: text after its object breaks
-    # the array, and a second object is a second element. Each parse sits in a
-    # one-element explode: filters on its result cannot be pushed below a
-    # generator, so it is done exactly once per line instead of once per filter
-    # and once per projection.
-    whole = F.from_json(F.concat(F.lit("["), value, F.lit("]")), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    parsed = lines.select("*", F.explode(F.array(whole)).alias("_all"))
-    r = F.get("_all", F.lit(0))
-    parsed = parsed.select("*", F.explode(F.array(F.try_variant_get(F.try_parse_json(r["ts"]), "$.date", "variant"))).alias("_date"))
-    date_type = F.schema_of_variant("_date")
-    dated = F.col("_date").isNull() | date_type.isin("BIGINT", "VOID")
+    parsed = _with_objects(lines, RECIPE_SCHEMA)
+    r, single = F.get("_all", F.lit(0)), _is_single()
+    # A date that is no integer reads as null, like one that is null or absent.
+    date_text = F.from_json(value, "ts STRUCT<date: STRING>", _OPTIONS)["ts"]["date"]
+    dated = F.when(r["ts"].isNotNull() & r["ts"]["date"].isNull(), date_text.isNull()).otherwise(True)
     text = F.trim(value)
     reason = (
         F.when(text == "null", F.lit("JSON null instead of an object"))
         .when(text.startswith("["), F.lit("JSON array instead of an object"))
         .when(~text.startswith("{"), F.lit("not a JSON object"))
-        .when(F.size("_all") > 1, F.lit("more than one JSON object"))
-        .when(r.isNull(), F.lit("malformed JSON object"))
-        .when(~dated, F.lit("ts.date is not an integer"))
+        .when(single, F.lit("ts.date is not an integer"))
+        .when(F.size("_all") > 2, F.lit("more than one JSON object"))
+        .otherwise(F.lit("malformed JSON object"))
     )
-    is_good = (F.size("_all") == 1) & r.isNotNull() & dated
-    status = F.when(blank(value), F.lit("blank")).when(is_good, F.lit("good")).otherwise(F.lit("bad"))
+    status = F.when(single & dated, F.lit("good")).when(blank(value), F.lit("blank")).otherwise(F.lit("bad"))
     parsed = parsed.withColumn("status", status)
     good = F.col("status") == "good"
     fields = {
-        "oid": F.get_json_object(r["_id"], "$.oid"),
-        "ts_date": F.try_variant_get("_date", "$", "bigint"),
-        **{c: r[c] for c in RECIPE_COLUMNS if c not in ("oid", "ts_date")},
+        "oid": r["_id"]["oid"],
+        "ts_date": r["ts"]["date"],
+        **{c: _number_as_written(c, r[c]) for c in RECIPE_COLUMNS if c not in ("oid", "ts_date")},
     }
     return parsed.select(
         *[c for c in lines.columns],

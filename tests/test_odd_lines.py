@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.functions.text import item_counts
-from larder.plans.recipe_analytics import ingredient_quantities, publication_month_counts
+from larder.plans.recipe_analytics import ingredient_quantities, publication_month_counts, recipe_unknown_keys
 from larder.sources.recipes import parse_recipe_lines
 from tests.conftest import write_tables
 
@@ -21,10 +21,17 @@ GOOD = {
     '{"ts":{"date":7},"name":4}': ("4", None, 7),
     '{"ts":{"date":null}}': (None, None, None),
     '{"name":"a","name":"b"}': ("b", None, None),
+    '{"ts":{"date":1,"date":2}}': (None, None, 2),
+    '{"ts":{"a":1,"a":1,"date":3}}': (None, None, 3),
+    '{"name":1.50,"url":"say \\"1.70\\", 2.00"}': ("1.50", None, None),
+    '{"url":[2.50, "3.10"],"name":1e400}': ("1e400", None, None),
+    '{"name":-0}': ("-0", None, None),
+    '{"name":"1.50"}': ("1.50", None, None),
 }
 BAD = [
     '{"name":"a"} {"name":"b"}', '{"name":"a"}, {"name":"b"}', '{"name":"a"} more', "{'name':'a'}", '{"name":NaN}',
     '{"name":"a"', '[{"name":"a"}]', "null", "5", '{"ts":{"date":"7"}}', '{"ts":{"date":1.5}}',
+    '{"name":"x"}] junk', '{"name":"x"}],[{"name":"y"}', '{"ts":{"a":1,"a":1,"date":"x"}}', '{"name":01}',
 ]
 
 
@@ -37,6 +44,14 @@ def test_a_good_line_is_exactly_one_json_object(spark):
     assert {v: (got[v].name, got[v].oid, got[v].ts_date) for v in GOOD} == GOOD
 
 
+def test_unknown_keys_come_from_single_objects(spark, tmp_tables):
+    lines = ['{"a":1}', '{"a":1,"name":2,"A":3}', '{"b":1} junk', '{"b":1},{"c":1}', '{"b":1}] x', '[{"b":1}]', '{"d":1,"ts":{"date":"x"}}', ""]
+    feed = [(i, None, x) for i, x in enumerate(lines[:1])]
+    folder = write_tables(spark, tmp_tables, {"recipe_json": lines, "recipe_updates": feed})
+    got = {tuple(r) for r in recipe_unknown_keys(spark, folder).collect()}
+    assert got == {("recipe_json", "a", 2), ("recipe_json", "A", 1), ("recipe_json", "d", 1), ("recipe_updates", "a", 1)}
+
+
 @pytest.mark.parametrize(
     ("line", "expected"),
     [
