@@ -4,7 +4,8 @@
     python -m larder <job> --tables DIR --out DIR
 
 ``--tables`` is the folder holding the raw line tables
-(``recipe_json.parquet``, ``matrix_lines.parquet`` ...). Outputs go to
+(``recipe_json.parquet``, ``matrix_lines.parquet`` ...); for
+``text_folder_jobs`` it holds folders of text files instead. Outputs go to
 sub-folders of ``--out``; ``--feed`` names the folder new files land in for
 the streaming jobs.
 """
@@ -15,7 +16,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from larder.plans import matrix_jobs, movie_jobs, recipe_analytics, recipe_jobs, recipe_versions, text_jobs
+from larder.plans import folder_jobs, matrix_jobs, movie_jobs, recipe_analytics, recipe_jobs, recipe_versions, text_jobs
 from larder.streaming import jobs as streaming
 
 
@@ -26,6 +27,7 @@ def _recipe_job(name):
 JOBS = {
     **{name: _recipe_job(name) for name in recipe_jobs.REPORTS},
     "recipe_reports": lambda s, a: recipe_jobs.run_recipe_reports(s, a.tables, a.out).show(truncate=False),
+    "text_folder_jobs": lambda s, a: folder_jobs.run_folder_jobs(s, a.tables, a.out).show(truncate=False),
     "recipe_ingest": lambda s, a: recipe_analytics.run_recipe_ingest(s, a.tables, f"{a.out}/recipes", f"{a.out}/rejects"),
     "recipe_term_index": lambda s, a: recipe_analytics.run_recipe_term_index(s, a.tables, f"{a.out}/term_index"),
     "word_length_job": lambda s, a: text_jobs.run_word_length_job(s, a.tables, f"{a.out}/word_length"),

@@ -8,7 +8,6 @@ folder or file per name under a table directory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(table_dir: str, name: str) -> str:
@@ -20,14 +19,3 @@ def read_table(spark: SparkSession, table_dir: str, name: str, *columns: str) ->
     so the Parquet scan reads no other column."""
     df = spark.read.parquet(table_path(table_dir, name))
     return df.select(*columns) if columns else df
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read plain text files as ``(line_id, value)``.
-
-    ``line_id`` is unique and rises with file order (gaps allowed), which is
-    all the jobs need from it.
-    """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"), F.col("value")
-    )
