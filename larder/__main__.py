@@ -16,7 +16,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from larder.plans import folder_jobs, matrix_jobs, movie_jobs, recipe_analytics, recipe_jobs, recipe_versions, text_jobs
+from larder.plans import folder_jobs, matrix_jobs, movie_jobs, recipe_analytics, recipe_catalogue, recipe_jobs, recipe_versions, text_jobs
 from larder.streaming import jobs as streaming
 
 
@@ -29,6 +29,7 @@ JOBS = {
     "recipe_reports": lambda s, a: recipe_jobs.run_recipe_reports(s, a.tables, a.out).show(truncate=False),
     "text_folder_jobs": lambda s, a: folder_jobs.run_folder_jobs(s, a.tables, a.out).show(truncate=False),
     "recipe_ingest": lambda s, a: recipe_analytics.run_recipe_ingest(s, a.tables, f"{a.out}/recipes", f"{a.out}/rejects"),
+    "recipe_catalogue_job": lambda s, a: recipe_catalogue.run_recipe_catalogue(s, a.tables, f"{a.out}/catalogue", f"{a.out}/catalogue_rejects"),
     "recipe_term_index": lambda s, a: recipe_analytics.run_recipe_term_index(s, a.tables, f"{a.out}/term_index"),
     "word_length_job": lambda s, a: text_jobs.run_word_length_job(s, a.tables, f"{a.out}/word_length"),
     "matrix_partial_products_job": lambda s, a: matrix_jobs.run_matrix_job(

@@ -132,7 +132,7 @@ def good_recipes(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Bad lines with their line id, raw text and reason."""
-    cols = [c for c in ("line_id", "arrived_at", "place") if c in parsed.columns]
+    cols = [c for c in ("table_name", "line_id", "arrived_at", "place") if c in parsed.columns]
     return parsed.where(F.col("status") == "bad").select(*cols, "value", "reason")
 
 
