@@ -7,24 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.session import scratch_path
+from larder.session import stage
 from larder.sources.tables import table_path
 
+__all__ = ["let", "read_documents", "stage"]
+
 
 def read_documents(spark: SparkSession, table_dir: str, *columns: str) -> DataFrame:
     """The ``documents`` table, reading only ``columns``."""
     return spark.read.parquet(table_path(table_dir, "documents")).select(*columns)
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it
-    back. The lineage ends there, so a lost executor costs only the tasks it
-    held, and several readers do not compute ``df`` again."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
 
