@@ -16,7 +16,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from larder.plans import folder_jobs, matrix_jobs, movie_jobs, recipe_analytics, recipe_catalogue, recipe_jobs, recipe_versions, text_jobs
+from larder.plans import folder_jobs, matrix_jobs, movie_jobs, recipe_analytics, recipe_catalogue, recipe_jobs, recipe_versions, recommendations, text_jobs
 from larder.streaming import jobs as streaming
 
 
@@ -44,6 +44,7 @@ JOBS = {
     "ratings_load": lambda s, a: movie_jobs.run_load(s, a.tables, "ratings", f"{a.out}/ratings", f"{a.out}/rejects"),
     "users_load": lambda s, a: movie_jobs.run_load(s, a.tables, "users", f"{a.out}/users", f"{a.out}/rejects"),
     "current_ratings": lambda s, a: movie_jobs.run_current_ratings(s, a.tables, f"{a.out}/current_ratings"),
+    "movie_recommendations_job": lambda s, a: recommendations.run_movie_recommendations(s, a.tables, f"{a.out}/model", f"{a.out}/movies"),
     "cook_time_stream": lambda s, a: streaming.run_cook_time_stream(s, a.feed, f"{a.out}/counts", f"{a.out}/_checkpoint"),
     "word_length_stream": lambda s, a: streaming.run_word_length_stream(s, a.feed, f"{a.out}/counts", f"{a.out}/_checkpoint"),
     "update_arrival_windows": lambda s, a: streaming.run_update_arrival_windows(
