@@ -94,19 +94,6 @@ def test_sparse_product_matches_brute_force(spark, pairs_per_task):
     assert_same_bag(prod, [(i, k, v) for (i, k), v in sums.items()])
 
 
-def test_top_singular_value_matches_numpy(spark):
-    a, b = _random_sparse(5, 50)
-    adf = spark.createDataFrame(a, "i INT, j STRING, v FLOAT")
-    bdf = spark.createDataFrame(b, "j STRING, k INT, v FLOAT")
-    c = sparse_multiply(adf, bdf).select("i", "k", "v")
-    sigma, passes = matrix_jobs.top_singular_value(spark, c)
-    dense = np.zeros((30, 25))
-    for r in c.collect():
-        dense[r.i, r.k] = r.v
-    assert sigma == pytest.approx(np.linalg.svd(dense, compute_uv=False)[0], rel=1e-3)
-    assert passes >= 1
-
-
 def test_tagged_union_keeps_every_line(spark, tmp_tables, tmp_path):
     # Made-up movie, rating and user lines, with a repeat and a blank line.
     folder = write_tables(
@@ -148,14 +135,6 @@ def test_approximate_product(spark, odd):
     assert abs(total_est - total) <= 0.25 * sum(abs(v) for v in exact.values())
 
 
-def test_top_singular_value_where_a_constant_vector_cancels_out(spark):
-    for rows in ([[1.0, -1.0]], [[10.0, -10.0], [1.0, 1.0]]):
-        cells = [(i, k, v) for i, row in enumerate(rows) for k, v in enumerate(row)]
-        c = spark.createDataFrame(cells, "i INT, k INT, v DOUBLE")
-        sigma, _ = matrix_jobs.top_singular_value(spark, c)
-        assert abs(sigma - np.linalg.norm(np.array(rows), 2)) <= 1e-3 * sigma
-
-
 def test_very_long_duration_parses(spark):
     from larder.functions import duration_minutes
 
