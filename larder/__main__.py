@@ -36,6 +36,7 @@ JOBS = {
         s, a.tables, f"{a.out}/partial_products", f"{a.out}/rejects", summed=False
     ),
     "matrix_multiply_job": lambda s, a: matrix_jobs.run_matrix_job(s, a.tables, f"{a.out}/product", f"{a.out}/rejects", summed=True),
+    "matrix_product_factors": lambda s, a: matrix_jobs.run_matrix_product_factors(s, a.tables, f"{a.out}/factors"),
     "matrix_lines_load": lambda s, a: matrix_jobs.run_matrix_lines_load(
         s, a.tables, f"{a.out}/left", f"{a.out}/right", f"{a.out}/rejects"
     ),

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.session import stage
+
 PAIRS_PER_TASK = 4_000_000
 
 
@@ -76,6 +78,10 @@ def _gridded_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame, c
     return cold.unionAll(hotj)
 
 
+def _entry(matrix: DataFrame) -> list[str]:
+    return [c for c in matrix.columns if c == "entry"]
+
+
 def sparse_partial_products(
     left: DataFrame,
     right: DataFrame,
@@ -87,12 +93,14 @@ def sparse_partial_products(
     entry ``(j, k, v)`` with equal ``j``, unsummed; ``v`` keeps the inputs'
     type (two FLOATs give a 32-bit product). Left columns named in
     ``carry`` are passed through to each product. With ``upper_only``, only
-    pairs with ``i < k`` are produced (for symmetric products)."""
-    a = left.select("i", "j", "v", *carry)
-    b = right.select("j", "k", "v")
-    # The hot-key table feeds four branches of
-    # the join; caching it keeps its key counts from being planned per branch.
-    hot = hot_keys(a, b, "j", pairs_per_task).cache()
+    pairs with ``i < k`` are produced (for symmetric products).
+
+    A column ``entry`` that tells rows apart, if there is one, keeps repeated
+    entries of a hot key from meeting in one cell of its grid."""
+    a = left.select("i", "j", "v", *carry, *_entry(left))
+    b = right.select("j", "k", "v", *_entry(right))
+    # The hot keys feed four branches of the join and are counted once.
+    hot = stage(hot_keys(a, b, "j", pairs_per_task), "hot-keys")
     cond = (lambda col, l, r: col(f"{l}.i") < col(f"{r}.k")) if upper_only else None
     joined = _gridded_join(a, b, "j", hot, cond)
     return joined.select(

@@ -94,6 +94,20 @@ def test_sparse_product_matches_brute_force(spark, pairs_per_task):
     assert_same_bag(prod, [(i, k, v) for (i, k), v in sums.items()])
 
 
+def test_repeated_entries_of_a_hot_key_are_spread(spark):
+    """400 equal entries on each side, 1,000 pairs a task at most."""
+    left = spark.range(400).selectExpr("1 AS i", "'x' AS j", "2F AS v", "id AS entry")
+    right = spark.range(400).selectExpr("'x' AS j", "5 AS k", "3F AS v", "id AS entry")
+    products = sparse_partial_products(left, right, pairs_per_task=1000)
+    assert products.groupBy("i", "k", "v").count().collect() == [(1, 5, 6.0, 160_000)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tasks = sparse_partial_products(left, right, pairs_per_task=1000).groupBy(F.spark_partition_id()).count().collect()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(tasks) == 8 and max(r[1] for r in tasks) < 80_000
+
+
 def test_tagged_union_keeps_every_line(spark, tmp_tables, tmp_path):
     # Made-up movie, rating and user lines, with a repeat and a blank line.
     folder = write_tables(
