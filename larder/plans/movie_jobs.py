@@ -21,6 +21,7 @@ from larder.operators.sparse import symmetric_gram
 from larder.operators.union import tagged_union
 from larder.functions.durations import utc_date
 from larder.functions.text import blank
+from larder.session import stage
 from larder.sources.movielens import (
     bad_lines,
     movies_table,
@@ -34,6 +35,7 @@ from larder.sources.movielens import (
     users_table,
 )
 from larder.sources.sinks import write_rejects, write_text
+from larder.sources.stored_table import add_batch, read_stored
 from larder.sources.tables import read_table
 from larder.plans.oracle_views import RATINGS_CTE
 
@@ -161,20 +163,58 @@ def current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     return _current(spark, table_dir).select("user_id", "movie_id", "rating", "ts", "line_id", "lines")
 
 
-def merge_current_ratings(stored: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Merge a batch of good rating lines into a stored current-ratings
-    table. The newest line wins per pair and ``lines`` adds up, so merging
-    batches in any grouping equals a full recompute (each line merged once)."""
-    fresh = current_of(new_lines).select("user_id", "movie_id", "rating", "ts", "line_id", "lines")
-    both = stored.select("user_id", "movie_id", "rating", "ts", "line_id", "lines").unionByName(fresh)
+RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts", "line_id", "lines"]
+
+
+def newest_ratings(parts: DataFrame) -> DataFrame:
+    """One row per pair from several tables of current ratings: the newest
+    line wins and ``lines`` adds up."""
     merged = latest_per_key(
-        both,
+        parts,
         ["user_id", "movie_id"],
         [F.col("ts"), F.col("line_id")],
         ["rating", "ts", "line_id"],
         [F.sum("lines").alias("lines")],
     )
-    return merged.select("user_id", "movie_id", "rating", "ts", "line_id", F.col("lines").cast("long"))
+    return merged.withColumn("lines", F.col("lines").cast("long")).select(*RATING_COLUMNS)
+
+
+def merge_current_ratings(stored: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """Merge a batch of good rating lines into a stored current-ratings
+    table. The newest line wins per pair and ``lines`` adds up, so merging
+    batches in any grouping equals a full recompute (each line merged once)."""
+    return newest_ratings(stored.select(*RATING_COLUMNS).unionByName(current_of(new_lines).select(*RATING_COLUMNS)))
+
+
+def merge_rating_lines(spark: SparkSession, store: str, lines: DataFrame) -> None:
+    """Merge a batch of rating lines ``(line_id, value)`` into the table of
+    current ratings stored at ``store``, which need not exist yet.
+
+    The store remembers the ids of all lines merged, bad ones included, and
+    skips those it has, so a batch that comes again, whole or in part, changes
+    nothing. Batches may come in any order. A merge that stops part way leaves
+    the table as it was. Bad lines are kept beside it.
+    """
+    parsed = stage(parse_ratings(lines.dropDuplicates(["line_id"])), "rating-batch")
+    low, high = parsed.agg(F.min("line_id"), F.max("line_id")).first()
+    merged = read_stored(spark, store, "merged")
+    if low is None:
+        return
+    if merged is not None:
+        # The ids are stored in order, so this reads only files that may hold the batch's.
+        parsed = parsed.join(merged.where(F.col("line_id").between(low, high)), "line_id", "left_anti")
+    parsed = stage(parsed, "new-lines")
+    tables = {
+        "ratings": current_of(ratings_table(parsed)).select(*RATING_COLUMNS),
+        "merged": parsed.select("line_id").orderBy("line_id"),
+        "rejects": bad_lines(parsed),
+    }
+    add_batch(spark, store, tables, {"ratings": newest_ratings, "merged": lambda ids: ids.orderBy("line_id"), "rejects": lambda bad: bad})
+
+
+def stored_ratings(spark: SparkSession, store: str) -> DataFrame:
+    """The stored table of current ratings."""
+    return newest_ratings(read_stored(spark, store, "ratings"))
 
 
 def run_current_ratings(spark: SparkSession, table_dir: str, out: str) -> None:

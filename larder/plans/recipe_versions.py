@@ -17,7 +17,8 @@ from larder.operators.latest import latest_per_key
 from larder.operators.running import running_max
 from larder.plans.oracle_views import RECIPE_VERSIONS_CTE, RECIPES_CTE
 from larder.sources.recipes import parse_recipe_lines, read_recipes, rejected_lines
-from larder.sources.sinks import write_rejects
+from larder.session import stage
+from larder.sources.stored_table import add_batch, read_stored
 from larder.sources.tables import read_table
 
 UPSERT_COLUMNS = ["ts_date", "name", "ingredients", "cookTime", "prepTime", "datePublished", "description"]
@@ -70,37 +71,51 @@ def recipe_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
     return merge_versions(_candidates(spark, table_dir)).select("oid", *UPSERT_COLUMNS, "from_updates")
 
 
-def upsert_batch(spark: SparkSession, store_dir: str, lines: DataFrame, batch_id: int, reject_dir: str) -> None:
+_STORED = ["line_id", "oid", "arrived_at", "from_updates", *UPSERT_COLUMNS]
+
+
+def _folded(parts: DataFrame) -> DataFrame:
+    return merge_versions(parts).select(*_STORED)
+
+
+def _add_versions(spark: SparkSession, store_dir: str, versions: DataFrame) -> None:
+    add_batch(spark, store_dir, {"recipes": _folded(versions.select(*_STORED))}, {"recipes": _folded})
+
+
+def upsert_batch(spark: SparkSession, store_dir: str, lines: DataFrame, reject_dir: str) -> None:
     """Merge one batch of update lines into the store at ``store_dir``.
 
-    The store is a base folder plus one folder per applied batch, each
-    holding that batch's newest version per oid; ``read_store`` merges
-    them. Writing a batch again replaces its own folder, so a replayed
-    batch is applied once.
+    The newest version per oid wins whatever came first, so a batch that is
+    merged again, or in another order, changes nothing. Applied batches are
+    folded into the store as they add up. Bad lines go to a stored table of
+    their own, which :func:`read_rejected` reads.
     """
-    parsed = parse_recipe_lines(lines)
-    good = parsed.where((F.col("status") == "good") & F.col("oid").isNotNull()).withColumn(
-        "from_updates", F.lit(True)
-    )
-    common = ["line_id", "oid", "arrived_at", "from_updates", *UPSERT_COLUMNS]
-    merge_versions(good.select(*common)).write.mode("overwrite").parquet(f"{store_dir}/batch={batch_id}")
-    write_rejects(rejected_lines(parsed), f"{reject_dir}/batch={batch_id}", mode="overwrite")
+    parsed = stage(parse_recipe_lines(lines), "recipe-batch")
+    good = parsed.where((F.col("status") == "good") & F.col("oid").isNotNull())
+    add_batch(spark, reject_dir, {"rejects": rejected_lines(parsed)}, {"rejects": _each_line_once})
+    _add_versions(spark, store_dir, good.withColumn("from_updates", F.lit(True)))
+
+
+def _each_line_once(rejects: DataFrame) -> DataFrame:
+    return rejects.dropDuplicates(["line_id"])
+
+
+def read_rejected(spark: SparkSession, reject_dir: str) -> DataFrame:
+    """The bad update lines met so far, each once."""
+    return _each_line_once(read_stored(spark, reject_dir, "rejects"))
 
 
 def init_store(spark: SparkSession, table_dir: str, store_dir: str) -> None:
     """Seed the store with the newest crawl version per oid."""
-    crawl = read_recipes(spark, table_dir, "recipe_json").where(F.col("oid").isNotNull()).select(
-        "line_id", "oid", F.lit(None).cast("timestamp").alias("arrived_at"), F.lit(False).alias("from_updates"),
-        *UPSERT_COLUMNS,
+    crawl = read_recipes(spark, table_dir, "recipe_json").where(F.col("oid").isNotNull())
+    _add_versions(
+        spark, store_dir, crawl.withColumns({"arrived_at": F.lit(None).cast("timestamp"), "from_updates": F.lit(False)})
     )
-    merge_versions(crawl).write.mode("overwrite").parquet(f"{store_dir}/batch=-1")
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The current store: newest version per oid over the base and every
-    applied batch."""
-    parts = spark.read.parquet(store_dir).drop("batch")
-    return merge_versions(parts).select("oid", *UPSERT_COLUMNS, "from_updates")
+    """The current store: the newest version per oid."""
+    return merge_versions(read_stored(spark, store_dir, "recipes")).select("oid", *UPSERT_COLUMNS, "from_updates")
 
 
 def recipe_version_history(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from larder.functions.text import space_tokens, utf16_length
 from larder.plans.movie_jobs import distinct_rating_lines, sessions_of
 from larder.plans.oracle_views import RATINGS_CTE
 from larder.plans.recipe_jobs import COOK_TIME_COUNTS_SQL
-from larder.plans.recipe_versions import upsert_batch
+from larder.plans.recipe_versions import init_store, read_store, upsert_batch
 from larder.plans.text_jobs import WORD_LENGTH_HISTOGRAM_SQL
 from larder.session import scratch_path
 from larder.sources.movielens import bad_lines, parse_ratings, ratings_table
@@ -208,7 +208,7 @@ def run_recipe_upsert_stream(
     """Merge update files into the recipe store as they land."""
     q = (
         stream_table(spark, feed_dir, name, UPDATES)
-        .writeStream.foreachBatch(lambda df, i: upsert_batch(spark, store_dir, df, i, reject_dir))
+        .writeStream.foreachBatch(lambda lines, _: upsert_batch(spark, store_dir, lines, reject_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -216,6 +216,15 @@ def run_recipe_upsert_stream(
     q.awaitTermination()
 
 
+def recipe_upsert_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The recipe store, seeded from the crawl, after the update feed was
+    streamed into it."""
+    store, rejects = scratch_path(spark, "recipe-store"), scratch_path(spark, "recipe-store-rejects")
+    init_store(spark, table_dir, store)
+    run_recipe_upsert_stream(spark, table_dir, store, rejects, scratch_path(spark, "recipe-store-checkpoint"))
+    return read_store(spark, store)
+
+
 # ---------------------------------------------------------------- DuckDB statements of the final results
 
 # Each stream ends equal to the batch computation over the whole feed.

@@ -105,8 +105,8 @@ def test_upsert_in_batches_equals_full_merge(spark, sf001, tmp_path):
     V.init_store(spark, sf001, store)
     updates = read_table(spark, sf001, "recipe_updates")
     for b in range(3):
-        V.upsert_batch(spark, store, updates.where(F.col("line_id") % 3 == b), b, rej)
-    V.upsert_batch(spark, store, updates.where(F.col("line_id") % 3 == 1), 1, rej)  # a replayed batch
+        V.upsert_batch(spark, store, updates.where(F.col("line_id") % 3 == b), rej)
+    V.upsert_batch(spark, store, updates.where(F.col("line_id") % 3 == 1), rej)  # a replayed batch
     assert_same_bag(V.read_store(spark, store).collect(), V.recipe_upsert(spark, sf001).collect())
 
 
