@@ -29,7 +29,8 @@ def rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
     that many may be missing in front of the second common one.
     """
     members = sets.select("id", F.explode("items").alias("item"))
-    counts = members.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    # Written first, so that Spark can split a common item's rows in the join.
+    counts = stage(members.groupBy("item").agg(F.count(F.lit(1)).alias("n")), "item-counts")
     ordered = members.join(counts, "item").groupBy("id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("n", "item"))), lambda m: m["item"]).alias("items")
     )

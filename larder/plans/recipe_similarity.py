@@ -9,10 +9,11 @@ candidate is then checked with its exact Jaccard similarity, so reported
 pairs are always right; only recall is probabilistic.
 
 Identical sets are collapsed first, so copies of one recipe cost one
-signature. Pairs inside a hash bucket and the fan-out from sets to recipe
-ids both go through the skew-aware pair join of
+signature. Pairs inside a hash bucket, and pairs of recipe ids with one
+identical set, go through the skew-aware pair join of
 :mod:`larder.operators.sparse`, so a bucket or a set shared by a large share
-of all lines is spread over many tasks.
+of all lines is spread over many tasks. The fan-out of similar sets to their
+recipe ids is a plain join, which Spark splits when it is skewed.
 """
 
 from __future__ import annotations

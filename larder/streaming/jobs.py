@@ -177,6 +177,13 @@ def run_rating_sessions_stream(
     )
 
 
+def rating_sessions_stream(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rating sessions per user after the rating feed was streamed to its end."""
+    out = scratch_path(spark, "rating-sessions")
+    run_rating_sessions_stream(spark, table_dir, out, out + "-state", out + "-ck")
+    return read_published(spark, out, "user_bucket")
+
+
 # ---------------------------------------------------------------- loads and upserts
 
 
