@@ -8,7 +8,7 @@ folder, so that a failure repeats one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.lines import drop_shared_lines
@@ -20,10 +20,18 @@ from larder.llm.staging import stage
 from larder.sources.tables import table_path
 
 
+def row_id() -> Column:
+    """What tells a row from others with its ``doc_id``, which may be null or
+    repeated: rows that agree in it have the same text."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    good = score_quality(docs).where("kept").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), row_id().alias("id"))
+    scored = score_quality(docs.select(row_id().alias("doc_id"), "text", "lang", "source"))
+    good = scored.where("kept").select(F.col("doc_id").alias("id"))
+    return rows.join(good, "id", "left_semi").select("row.*")
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
@@ -41,22 +49,26 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataF
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents with every secret found replaced by ``[secret]``."""
-    found = scan_secrets(docs).where("spans <> ''").select("doc_id", "found")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), row_id().alias("id"))
+    found = scan_secrets(docs.select(row_id().alias("doc_id"), "text")).where("spans <> ''")
+    found = found.select(F.col("doc_id").alias("id"), "found").dropDuplicates(["id"])
+    text = F.col("row.text")
     # The text between findings: from the furthest end so far to the next start.
     ends = F.aggregate(
         "found", F.struct(F.lit(0).cast("long").alias("end"), F.lit("").alias("text")),
         lambda done, x: F.struct(
             F.greatest(done["end"], x["end"]).alias("end"),
             F.when(x["start"] < done["end"], done["text"]).otherwise(F.concat(
-                done["text"], F.substr("text", done["end"] + 1, x["start"] - done["end"]), F.lit("[secret]")
+                done["text"], F.substr(text, done["end"] + 1, x["start"] - done["end"]), F.lit("[secret]")
             )).alias("text"),
         ),
     )
-    masked = F.concat(ends["text"], F.substr("text", ends["end"] + 1))
-    out = docs.join(found, "doc_id", "left").withColumn("text", F.when(F.col("found").isNull(), F.col("text")).otherwise(masked))
+    masked = F.when(F.col("found").isNull(), text).otherwise(F.concat(ends["text"], F.substr(text, ends["end"] + 1)))
+    out = rows.join(found, "id", "left").select("row", masked.alias("masked"))
+    fresh = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        fresh["n_chars"] = F.length("masked").cast(docs.schema["n_chars"].dataType)
+    return out.select(*[fresh.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
