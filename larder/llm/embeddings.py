@@ -2,17 +2,18 @@
 
 Vectors are compared within their label. Equal ones are one vector with a
 weight. A large label is cut into regions, each vector living in the one whose
-centre is nearest; it is looked for in every region that can hold a partner. A
-region builds a graph over its vectors, searches it, compares a sample of the
-searches with all vectors, and searches wider until enough is found. Links are
-verified in double precision.
+centre is nearest. It looks for partners in the few regions nearest to it: how
+many is measured on sampled vectors, whose partners are found by comparing them
+with the whole label. A region builds a graph over its vectors, searches it,
+compares a sample of the searches with all its vectors, and searches wider until
+enough is found. Links are verified in double precision.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators.components import connected_components
@@ -20,10 +21,11 @@ from larder.llm.graph_index import BLOCK, NeighbourGraph
 from larder.llm.staging import stage
 from larder.sources.tables import table_path
 
-#: Vectors of a region, about, and visitors that one task looks up there.
-REGION, VISITORS = 8_192, 500_000
-#: Searches per region checked against all its vectors, and the share they must find.
-AUDIT, RECALL = 64, 0.995
+#: Vectors of a region, about, and bytes of vectors that one task looks up.
+REGION, TASK_BYTES = 8_192, 128 << 20
+#: Sampled vectors compared with a whole region or label, the share of their
+#: links that must be found, and the vectors that a search follows at first.
+AUDIT, RECALL, BEAM = 256, 0.995, 4
 _LINKS = "vec long, root long, links long, audited long, recalled long"
 
 
@@ -60,8 +62,8 @@ def link_region(own: pd.DataFrame, asking: pd.DataFrame, least: float) -> pd.Dat
     asker, names = np.searchsorted(everyone, asking["vec"]), asking["vec"].to_numpy()
 
     sample = np.random.default_rng(11).choice(len(wanted), min(AUDIT, len(wanted)), replace=False)
-    truth = wanted[sample] @ full.T >= least
-    beam = 16
+    truth = (wanted[sample] @ full.T >= least) & (names[sample, None] != ids)
+    beam = BEAM
     while True:
         q, v = graph.within(wanted_unit[sample], least - 1e-5, beam)
         recalled = truth[q, v].sum()
@@ -87,39 +89,76 @@ def link_region(own: pd.DataFrame, asking: pd.DataFrame, least: float) -> pd.Dat
     return pd.concat([out, pd.DataFrame({"vec": everyone[silent], "root": everyone[parent[silent]], "links": 0, "audited": 0, "recalled": 0})])
 
 
+def _rank_counts(least: float):
+    """For a part of a label and its guides, the centres and the sampled vectors:
+    how many links of each sample lead into its nearest region, the next, ..."""
+
+    def count(rows: pd.DataFrame, guides: pd.DataFrame) -> pd.DataFrame:
+        centres, asking = guides[guides["centre"]].sort_values("guide"), guides[~guides["centre"]]
+        if not len(rows) or not len(asking):
+            return pd.DataFrame({"space": [], "guide": [], "rank": [], "links": []})
+        middle, (wanted, unit) = _matrix(centres["middle"])[1], _matrix(asking["middle"])
+        ranks = np.argsort(np.argsort(-(unit @ middle.T), axis=1, kind="stable"), axis=1)
+        total = np.zeros(ranks.shape, np.int64)
+        for begin in range(0, len(rows), 4096):
+            part = rows.iloc[begin : begin + 4096]
+            full, short = _matrix(part["embedding"])
+            linked = (wanted @ full.T >= least) & (asking["guide"].to_numpy()[:, None] != part["vec"].to_numpy())
+            q, v = np.nonzero(linked)
+            np.add.at(total, (q, ranks[q, (short @ middle.T).argmax(1)[v]]), 1)
+        q, rank = np.nonzero(total)
+        return pd.DataFrame({"space": rows["space"].iloc[0], "guide": asking["guide"].to_numpy()[q], "rank": rank, "links": total[q, rank]})
+
+    return count
+
+
+def _place(rows: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+    """The nearest regions of each vector, as many as its label needs."""
+    out = [pd.DataFrame({"vec": [], "region": [], "home": []})]
+    if len(rows):
+        centres = centres.sort_values("guide")
+        names, middle = centres["guide"].to_numpy(), _matrix(centres["middle"])[1]
+        width = min(int(centres["width"].iloc[0]), len(names))
+        for begin in range(0, len(rows), 4096):
+            part = rows.iloc[begin : begin + 4096]
+            near = np.argsort(-(_matrix(part["embedding"])[1] @ middle.T), axis=1, kind="stable")[:, :width]
+            home = np.tile(np.arange(width) == 0, len(part))
+            out.append(pd.DataFrame({"vec": np.repeat(part["vec"].to_numpy(), width), "region": names[near].ravel(), "home": home}))
+    return pd.concat(out[1:] or out)
+
+
 def _deal(vectors: DataFrame, least: float, region: int) -> tuple[DataFrame, DataFrame]:
     """``vectors(space, vec, weight, embedding)`` with the region each lives in, and
     the regions each must be looked up in.
 
-    Centres are vectors picked by hash, one for ``region`` vectors. If ``y``
-    links with ``x``, at an angle of at most ``t``, the centre nearest to ``y``
-    is at most ``2 t`` further from ``x`` than the centre nearest to ``x``.
+    Centres are vectors picked by hash, one for ``region`` vectors.
     """
-    reach = 2 * np.arccos(least)
-    sizes = vectors.groupBy("space").agg(F.count(F.lit(1)).alias("n"), F.min("vec").alias("one"))
+    sizes = vectors.groupBy("space").agg(
+        F.count(F.lit(1)).alias("n"), F.min("vec").alias("one"), F.ceil(F.sum(8 * F.size("embedding")) / TASK_BYTES).cast("int").alias("blocks")
+    )
     known = vectors.select("space", "vec", "embedding").join(sizes, "space")
-    picked = F.pmod(F.xxhash64("vec"), F.col("n")) < F.floor(F.col("n") / region)
-    centres = known.where(picked | (F.col("vec") == F.col("one"))).select("space", "vec", "embedding", "n")
-    block = lambda n: F.ceil(n / VISITORS).cast("int")
-    centres = centres.select(
-        F.col("space").alias("in_space"), F.col("vec").alias("centre"), F.col("embedding").alias("middle"),
-        F.explode(F.sequence(F.lit(0), block(F.col("n")) - 1)).alias("in_block"),
+    blocked = known.select("space", "vec", "embedding", F.pmod(F.xxhash64("vec", F.lit(1)), "blocks").cast("int").alias("block"))
+
+    def guides(picked: Column, centre: bool) -> DataFrame:
+        return known.where(picked).select(
+            F.col("space").alias("in_space"), F.col("vec").alias("guide"), F.col("embedding").alias("middle"), F.lit(centre).alias("centre"),
+            F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("in_block"),
+        )
+
+    share = lambda seed: F.pmod(F.xxhash64("vec", F.lit(seed)), F.col("n"))
+    centres = stage(guides((share(2) < F.floor(F.col("n") / region)) | (F.col("vec") == F.col("one")), True), "centres")
+    both = centres.unionAll(guides(share(3) < AUDIT, False))
+    ranks = blocked.groupBy("space", "block").cogroup(both.groupBy("in_space", "in_block")).applyInPandas(
+        _rank_counts(least), "space long, guide long, rank long, links long"
     )
-    blocked = known.select("space", "vec", "embedding", F.pmod(F.xxhash64("vec", F.lit(1)), block(F.col("n"))).cast("int").alias("block"))
-
-    def place(rows: pd.DataFrame, middle: pd.DataFrame) -> pd.DataFrame:
-        names, centre = middle["centre"].to_numpy(), _matrix(middle["middle"])[1]
-        out = []
-        for begin in range(0, len(rows), 4096):
-            part = rows.iloc[begin : begin + 4096]
-            angle = np.arccos(np.clip(_matrix(part["embedding"])[1] @ centre.T, -1, 1))
-            home = angle.argmin(1)
-            q, c = np.nonzero(angle <= angle.min(1, keepdims=True) + reach + 1e-3)
-            out.append(pd.DataFrame({"vec": part["vec"].to_numpy()[q], "region": names[c], "home": c == home[q]}))
-        return pd.concat(out) if out else pd.DataFrame({"vec": [], "region": [], "home": []})
-
+    # Every sampled vector has the same say, however large its group is.
+    say = 1_000_000 * F.col("links") / F.sum("links").over(Window.partitionBy("space", "guide"))
+    widths = ranks.select("space", "rank", F.ceil(say).alias("say")).groupBy("space").agg(
+        (F.ceil(F.percentile("rank", RECALL, F.col("say"))) + 1).alias("width")
+    )
+    centres = centres.join(widths.withColumnRenamed("space", "in_space"), "in_space", "left").fillna(1, "width")
     placed = blocked.groupBy("space", "block").cogroup(centres.groupBy("in_space", "in_block")).applyInPandas(
-        place, "vec long, region long, home boolean"
+        _place, "vec long, region long, home boolean"
     )
     placed = stage(placed, "regions")
     return vectors.join(placed.where("home"), "vec"), vectors.join(placed, "vec")
@@ -128,7 +167,8 @@ def _deal(vectors: DataFrame, least: float, region: int) -> tuple[DataFrame, Dat
 def link_vectors(vectors: DataFrame, least: float = 0.93, region: int = REGION) -> tuple[DataFrame, DataFrame]:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``vectors(vec_id,
     embedding, label)``, and the audit ``(audited, recalled)``: links that a full
-    comparison of sampled vectors finds, and how many of them the search found.
+    comparison of sampled vectors with their region finds, and how many of them
+    the search found. Each vector counts the links that it finds itself.
 
     Vectors link when their labels are equal and their cosine is at least
     ``least``. Without a label, or null, zero, or with a component that is null
@@ -141,10 +181,11 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, region: int = REGION)
     rows = vectors.where(usable).select("vec_id", "embedding", F.xxhash64(space).alias("space"))
     same = stage(rows.groupBy("space", "embedding").agg(F.min("vec_id").alias("vec"), F.count(F.lit(1)).alias("weight")), "distinct-vectors")
     own, asking = _deal(same, least, region)
-    tasks = max(1, -(-same.count() // VISITORS))
-    asking = asking.withColumn("task", F.pmod(F.xxhash64("vec", F.lit(2)), F.lit(tasks)).cast("int"))
-    copies = own.select(
-        F.col("region").alias("home"), F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("home_task"),
+    visits = asking.groupBy("region").agg(F.ceil(F.sum(8 * F.size("embedding")) / TASK_BYTES).cast("int").alias("tasks"))
+    visits = stage(visits, "visits")
+    asking = asking.join(visits, "region").withColumn("task", F.pmod(F.xxhash64("vec", F.lit(4)), "tasks").cast("int")).drop("tasks")
+    copies = own.join(visits, "region").select(
+        F.col("region").alias("home"), F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("home_task"),
         F.col("vec").alias("own"), F.col("weight").alias("weight_of"), F.col("embedding").alias("vector"),
     )
 
