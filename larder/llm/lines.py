@@ -103,34 +103,38 @@ def update_filters(filters: DataFrame, shards: int, gained: DataFrame, lost: Dat
 
 
 def probe_filters(lines: DataFrame, filters: DataFrame, shards: int, salts: int) -> DataFrame:
-    """The rows of ``lines(doc_id, line, key)`` whose key may be in its shard's
+    """The rows of ``lines(doc_id, version, line, key)`` whose key may be in its shard's
     filter. Rows of a shard spread over ``salts`` tasks, each with a copy of
     the filter, so a very common line does not fill one task."""
 
+    names = ["doc_id", "version", "line", "key"]
+
     def probe(rows: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         if not len(own) or not len(rows):
-            return rows[:0][["doc_id", "line", "key"]]
-        return rows[CuckooFilter.from_bytes(own["filter"].iloc[0]).contains(_hash(rows["key"]))][["doc_id", "line", "key"]]
+            return rows[:0][names]
+        return rows[CuckooFilter.from_bytes(own["filter"].iloc[0]).contains(_hash(rows["key"]))][names]
 
     dealt = lines.withColumns({"shard": _shard(shards), "salt": F.pmod(F.xxhash64("doc_id", "line"), F.lit(salts)).cast("int")})
     copies = filters.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    out = lines.select("doc_id", "line", "key").schema
-    return dealt.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt")).applyInPandas(probe, out)
+    return dealt.groupBy("shard", "salt").cogroup(copies.groupBy("shard", "salt")).applyInPandas(probe, lines.select(names).schema)
 
 
 def lines_to_drop(docs: DataFrame, shared: DataFrame, least_length: int = 40) -> DataFrame:
-    """``(doc_id, dropped)``: places of the lines, from 0, that documents lose
-    to the last document with the line."""
+    """``(doc_id, version, dropped)``: places of the lines, from 0, that documents
+    lose to the last document with the line. ``version`` is a hash of the text,
+    which tells rows with one ``doc_id`` apart."""
     shared = stage(shared, "shared-lines")
     lines = stage(
-        docs.select("doc_id", F.posexplode(line_keys(F.col("text"), least_length)).alias("line", "key")).where("key is not null"),
+        docs.select(
+            "doc_id", F.xxhash64("text").alias("version"), F.posexplode(line_keys(F.col("text"), least_length)).alias("line", "key")
+        ).where("doc_id is not null and key is not null"),
         "line-keys",
     )
     shards = max(1, -(-shared.count() // SHARD_KEYS))
     salts = max(1, -(-lines.count() // (shards * TASK_LINES)), -(-docs.sparkSession.sparkContext.defaultParallelism // shards))
     passed = probe_filters(lines, build_filters(shared, shards), shards, salts)
     lost = passed.join(shared, "key").where("doc_id <> last_doc")
-    return lost.groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
+    return lost.groupBy("doc_id", "version").agg(F.collect_set("line").alias("dropped"))
 
 
 def drop_shared_lines(docs: DataFrame, least_length: int = 40, least_docs: int = 5) -> DataFrame:
@@ -138,20 +142,27 @@ def drop_shared_lines(docs: DataFrame, least_length: int = 40, least_docs: int =
     ``least_docs`` documents share, except in the largest ``doc_id`` with the
     line; adds ``n_lines`` (before) and ``n_dropped``.
 
-    A null or empty text is one empty line and stays as it is. A ``doc_id``
-    that comes twice counts as one document. Other columns pass through.
+    A null or empty text is one empty line and stays as it is. Rows with one
+    ``doc_id`` count as one document, and so do all without any; the latter
+    keep their lines. Other columns pass through, whatever their names.
     """
     shared = shared_lines(line_references(docs, least_length).distinct(), least_docs)
     dropped = lines_to_drop(docs.select("doc_id", "text"), shared, least_length)
-    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("version"))
+    text = F.col("row.text")
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
     rest = let(lines, lambda x: F.array_join(F.transform(left, lambda i: F.get(x, i)), "\n"))
+    done = rows.join(dropped, ["doc_id", "version"], "left").select(
+        "row",
+        F.when(F.col("dropped").isNull(), text).otherwise(rest).alias("kept"),
+        F.size(lines).cast("long").alias("before"),
+        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("fewer"),
+    )
     names = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    return docs.join(dropped, "doc_id", "left").select(
-        *names,
-        F.when(F.col("dropped").isNull(), F.col("text")).otherwise(rest).alias("text"),
-        F.size(lines).cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+    return done.select(
+        *[F.col("row")[c].alias(c) for c in names],
+        F.col("kept").alias("text"), F.col("before").alias("n_lines"), F.col("fewer").alias("n_dropped"),
     )
 
 
