@@ -27,7 +27,8 @@ from larder.llm.ranges import Model, decode, encode
 from larder.llm.staging import read_documents, stage
 from larder.session import scratch_path
 
-BLOCK_TOKENS = 1_000_000
+#: Ids in a block, and bytes of text encoded at once.
+BLOCK_TOKENS, SLICE = 1_000_000, 4 << 20
 _BLOCK = "first_id long, doc_ids array<long>, lengths array<int>, n_tokens long"
 BLOCK_SCHEMA = pa.schema({
     "first_id": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int32()), "n_tokens": pa.int64(), "data": pa.binary(),
@@ -52,8 +53,9 @@ class WordEncoder(dict):
     special token go to the tokenizer whole.
     """
 
-    #: Words remembered from one batch to the next; beyond, it starts anew.
-    MOST = 1_000_000
+    #: Words remembered from one slice of text to the next, beyond which it starts
+    #: anew, and the characters of the longest. Together they bound the memory.
+    MOST, LONGEST = 250_000, 64
 
     def __init__(self, path: str):
         super().__init__()
@@ -72,11 +74,14 @@ class WordEncoder(dict):
         else:
             parts = PARTS.findall(word.lower())
             if len(parts) > 1 or parts and parts[0] != word:
-                found = self[word] = b"".join([self[part] for part in parts])
-                return found
+                return self._remember(word, b"".join([self[part] for part in parts]))
             ids = [token.id for part in parts for token in self.model.tokenize(part.encode().decode("latin-1").translate(BYTE_CHARS))]
-        found = self[word] = struct.pack(f"<{len(ids)}I", *ids)
-        return found
+        return self._remember(word, struct.pack(f"<{len(ids)}I", *ids))
+
+    def _remember(self, word: str, ids: bytes) -> bytes:
+        if len(word) <= self.LONGEST:
+            self[word] = ids
+        return ids
 
     def encode(self, texts: pa.Array) -> list[memoryview]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -102,6 +107,14 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``SLICE`` bytes of text, since
+    the words of a text take many times its size."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * SLICE // max(1, batch.column("text").nbytes))
+        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
+
+
 def _token_blocks(path: str, end_id: int, block: int):
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_encoder(path), end_id.to_bytes(4, "little")
@@ -116,7 +129,7 @@ def _token_blocks(path: str, end_id: int, block: int):
             return pa.RecordBatch.from_pylist([row], BLOCK_SCHEMA)
 
         size = 0
-        for batch in batches:
+        for batch in _slices(batches):
             ids = encoder.encode(batch.column("text"))
             for doc_id, coded in zip(batch.column("doc_id").to_pylist(), ids, strict=True):
                 docs.append(doc_id)
