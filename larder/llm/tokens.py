@@ -55,7 +55,7 @@ class WordEncoder(dict):
 
     #: Words remembered from one slice of text to the next, beyond which it starts
     #: anew, and the characters of the longest. Together they bound the memory.
-    MOST, LONGEST = 250_000, 64
+    MOST, LONGEST = 1_000_000, 64
 
     def __init__(self, path: str):
         super().__init__()
