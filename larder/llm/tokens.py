@@ -28,7 +28,7 @@ from larder.llm.staging import read_documents, stage
 from larder.session import scratch_path
 
 #: Ids in a block, and bytes of text encoded at once.
-BLOCK_TOKENS, SLICE = 1_000_000, 4 << 20
+BLOCK_TOKENS, SLICE = 1_000_000, 16 << 20
 _BLOCK = "first_id long, doc_ids array<long>, lengths array<int>, n_tokens long"
 BLOCK_SCHEMA = pa.schema({
     "first_id": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int32()), "n_tokens": pa.int64(), "data": pa.binary(),
