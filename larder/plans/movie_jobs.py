@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.counting import rank_top_per_group
 from larder.operators.latest import latest_per_key
+from larder.operators.partners import best_partners
 from larder.operators.running import running_max
 from larder.operators.sparse import symmetric_gram
 from larder.operators.union import tagged_union
@@ -387,14 +388,15 @@ def _co_rated(current: DataFrame, value) -> DataFrame:
     return symmetric_gram(m)
 
 
+def _entries(spark: SparkSession, table_dir: str) -> DataFrame:
+    return _current(spark, table_dir).select(F.col("movie_id").alias("item"), F.col("user_id").alias("user"), F.col("rating").alias("value"))
+
+
 def movie_cooccurrence_top(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
     """Per movie, the ten movies most often rated by the same users (ties by movie id)."""
-    cur = _current(spark, table_dir)
-    pairs = _co_rated(cur, F.lit(1).cast("long")).select(
-        F.col("i").alias("movie_id"), F.col("k").alias("other_id"), F.col("pairs").alias("together")
+    return best_partners(_entries(spark, table_dir), k).select(
+        F.col("item").alias("movie_id"), "rank", F.col("other").alias("other_id"), F.col("score").cast("long").alias("together")
     )
-    top = rank_top_per_group(pairs, ["movie_id"], [F.col("together").desc(), F.col("other_id")], k)
-    return top.select("movie_id", "rank", "other_id", "together")
 
 
 def movie_similarity_cosine(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
