@@ -18,7 +18,6 @@ from larder.operators.counting import rank_top_per_group
 from larder.operators.latest import latest_per_key
 from larder.operators.partners import best_partners
 from larder.operators.running import running_max
-from larder.operators.sparse import symmetric_gram
 from larder.operators.union import tagged_union
 from larder.functions.durations import utc_date
 from larder.functions.text import blank
@@ -378,16 +377,6 @@ def movie_rating_distribution_approx(spark: SparkSession, table_dir: str) -> Dat
 # ---------------------------------------------------------------- co-rating
 
 
-def _co_rated(current: DataFrame, value) -> DataFrame:
-    """``M^T M`` of the user x movie matrix holding ``value``: per movie
-    pair, the sum over shared users, via the skew-aware sparse product
-    (users are the middle key, so a very active user is spread over a grid
-    of tasks instead of emitting all its pairs from one)."""
-    # The product reads its input several times; stage it once.
-    m = current.select(F.col("movie_id").alias("i"), F.col("user_id").alias("j"), value.alias("v")).checkpoint()
-    return symmetric_gram(m)
-
-
 def _entries(spark: SparkSession, table_dir: str) -> DataFrame:
     return _current(spark, table_dir).select(F.col("movie_id").alias("item"), F.col("user_id").alias("user"), F.col("rating").alias("value"))
 
@@ -401,21 +390,9 @@ def movie_cooccurrence_top(spark: SparkSession, table_dir: str, k: int = 10) ->
 
 def movie_similarity_cosine(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
     """Per movie, the ten most similar movies by cosine similarity of their rating vectors."""
-    cur = _current(spark, table_dir)
-    dots = _co_rated(cur, F.col("rating").cast("double"))
-    norms = cur.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("n"))
-    cos = (
-        dots.join(norms.select(F.col("movie_id").alias("i"), F.col("n").alias("ni")), "i")
-        .join(norms.select(F.col("movie_id").alias("k"), F.col("n").alias("nk")), "k")
-        .select(
-            F.col("i").alias("movie_id"),
-            F.col("k").alias("other_id"),
-            (F.col("v") / (F.col("ni") * F.col("nk"))).alias("cosine"),
-        )
-        .where(F.col("cosine") > 0)
+    return best_partners(_entries(spark, table_dir), k, cosine=True).select(
+        F.col("item").alias("movie_id"), "rank", F.col("other").alias("other_id"), F.col("score").alias("cosine")
     )
-    top = rank_top_per_group(cos, ["movie_id"], [F.col("cosine").desc(), F.col("other_id")], k)
-    return top.select("movie_id", "rank", "other_id", "cosine")
 
 
 # ---------------------------------------------------------------- time order

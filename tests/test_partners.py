@@ -39,3 +39,11 @@ def test_shared_users_are_counted_in_any_number_of_blocks(spark, baskets, monkey
     entries = spark.createDataFrame([(i, u, v) for u, items in baskets.items() for i, v in items.items()], "item int, user int, value int")
     found = {(r.item, r.rank): (r.other, r.score) for r in partners.best_partners(entries, 10).collect()}
     assert found == best(baskets, 10, cosine=False)
+
+
+@pytest.mark.parametrize("most", [partners.ENTRIES, 150])
+def test_cosine_is_over_all_users_of_both_items(spark, baskets, monkeypatch, most):
+    monkeypatch.setattr(partners, "ENTRIES", most)
+    entries = spark.createDataFrame([(i, u, v) for u, items in baskets.items() for i, v in items.items()], "item int, user int, value int")
+    found = {(r.item, r.rank): r.score for r in partners.best_partners(entries, 10, cosine=True).collect()}
+    assert found == pytest.approx({place: score for place, (_, score) in best(baskets, 10, cosine=True).items()}, rel=1e-12)
