@@ -1,18 +1,25 @@
-"""Groups of sets that are nearly the same, linked through chains of similar ones.
+"""Sets that are nearly the same, as pairs or linked through chains of similar ones.
 
-Two sets that share most of their members also share some of their rarest ones:
-if both list their members from the rarest on, the first few of each have at
-least two in common. Sets that share such a pair are candidates, so no similar
-pair is missed, and each is verified with its exact similarity.
+The sizes of two sets say how many members they must have in common to be similar,
+and so how many each may have for itself. If both list their members from the
+rarest on, the first few of each have some in common. Sets that share such a group
+of rare members, and have the right sizes, are candidates, so no similar pair is
+missed, and each is verified with its exact similarity.
 
-Many sets may be variants of one popular set. They are first linked to the most
-frequent set among their candidates and joined into components; only sets that
+Many sets may be variants of one popular set. To join them into components, they are
+first linked to the most frequent set among their candidates; only sets that
 still lie outside the main component of their candidates are compared with the
 others one by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,27 +27,71 @@ from larder.operators.components import connected_components
 from larder.operators.sparse import sparse_partial_products
 from larder.session import stage
 
-
-def rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """``(id, pair)``: hashes of two of the rarest members of each set, enough
-    of them that sets with a Jaccard similarity of ``percent`` share one.
-
-    Similar sets share ``percent`` of the larger one's members at least, so
-    that many may be missing in front of the second common one.
-    """
-    members = sets.select("id", F.explode("items").alias("item"))
+#: Members in a group, by the size of both sets together; in the last step all sizes share their groups.
+GROUPED = ((40, 4), (80, 3), (None, 2))
+#: Groups made at a time, which bounds a task's memory.
+AT_ONCE = 500_000
+
+
+@lru_cache(maxsize=1000)
+def _groups(size: int, percent: int) -> list[tuple[int, np.ndarray]]:
+    """For a set of ``size`` members, rarest first, the groups by which it meets
+    similar ones: a label for both sizes together, and the places of each group's members."""
+    found, spare = [], {}
+    for other in range(-(-size * percent // 100), size * 100 // percent + 1):
+        total = size + other
+        common = -(-total * percent // (100 + percent))
+        if common > min(size, other) or 2 * common == total:
+            continue  # too different in size, or similar only if equal
+        last, count = next(step for step in GROUPED if step[0] is None or total <= step[0])
+        label = total if last else 0
+        count = min(count, common)
+        spare[label, count] = max(spare.get((label, count), 0), size - common)
+    for (label, count), missing in spare.items():
+        found.append((label, np.array(list(combinations(range(missing + count), count)))))
+    return found
+
+
+def _group_batches(percent: int):
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, lists = batch.column("id"), batch.column("members")
+            sizes = np.asarray(lists.value_lengths()).astype(np.int64)
+            starts = np.cumsum(sizes) - sizes
+            members = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            for size in np.unique(sizes).tolist():
+                rows = np.flatnonzero(sizes == size)
+                for label, places in _groups(size, percent):
+                    step = max(1, AT_ONCE // len(places))
+                    for at in range(0, len(rows), step):
+                        some = rows[at : at + step]
+                        own = members[starts[some][:, None] + np.arange(places.max() + 1)]
+                        keys = np.full((len(some), len(places)), label, np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                        for column in places.T:
+                            keys += own[:, column]
+                        taken = ids.take(pa.array(np.repeat(some, len(places))))
+                        yield pa.RecordBatch.from_arrays([taken, pa.array(keys.ravel().view(np.int64))], ["id", "pair"])
+
+    return group
+
+
+def rare_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """``(id, pair)``: hashes of groups of the rarest members of each of
+    ``sets(id, items)``. Different sets with a Jaccard similarity of ``percent``
+    share one."""
+    members = sets.select("id", F.explode("items").alias("item")).select("id", F.xxhash64("item").alias("item"))
     # Written first, so that Spark can split a common item's rows in the join.
     counts = stage(members.groupBy("item").agg(F.count(F.lit(1)).alias("n")), "item-counts")
-    ordered = members.join(counts, "item").groupBy("id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("n", "item"))), lambda m: m["item"]).alias("items")
-    )
-    missing = F.floor(F.size("items") * F.lit(100 - percent) / 100).cast("int")
-    first = ordered.select("id", F.slice("items", 1, missing + 2).alias("rare"))
-    pairs = F.transform(
-        "rare",
-        lambda a, i: F.transform(F.slice("rare", i + 2, F.size("rare")), lambda b: F.xxhash64(a, b)),
-    )
-    return first.select("id", F.explode(F.flatten(pairs)).alias("pair"))
+    ordered = members.join(counts, "item").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "item"))).alias("m"))
+    kind = dict(sets.dtypes)["id"]
+    return ordered.select("id", F.col("m.item").alias("members")).mapInArrow(_group_batches(percent), f"id {kind}, pair long")
+
+
+def shared_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """The :func:`rare_groups` that several sets have. Most have one, and end here."""
+    groups = stage(rare_groups(sets, percent), "rare-groups")
+    several = groups.groupBy("pair").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("pair")
+    return stage(groups.join(stage(several, "several"), "pair", "left_semi").select("id", "pair"), "shared-groups")
 
 
 def _similar(a: Column, b: Column, percent: int) -> Column:
@@ -49,9 +100,24 @@ def _similar(a: Column, b: Column, percent: int) -> Column:
 
 def _verified(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``(a, b)`` of ``links`` that are similar."""
-    a = sets.select(F.col("id").alias("a"), F.col("items").alias("items_a"))
-    b = sets.select(F.col("id").alias("b"), F.col("items").alias("items_b"))
-    return links.join(a, "a").join(b, "b").where(_similar(F.col("items_a"), F.col("items_b"), percent)).select("a", "b")
+    # Hashes of the members are shorter, and leave few pairs whose members must be moved.
+    hashed = sets.select("id", F.transform("items", lambda item: F.xxhash64(item)).alias("items"))
+    for members in (hashed, sets):
+        a = members.select(F.col("id").alias("a"), F.col("items").alias("items_a"))
+        b = members.select(F.col("id").alias("b"), F.col("items").alias("items_b"))
+        similar = links.join(a, "a").join(b, "b").where(_similar(F.col("items_a"), F.col("items_b"), percent))
+        links = stage(similar.select("a", "b"), "similar")
+    return links
+
+
+def similar_set_pairs(sets: DataFrame, percent: int = 80) -> DataFrame:
+    """``(a, b)``, ``a < b``, for all similar ones among ``sets(id, items)``, which
+    have unique ids and differ from each other."""
+    groups = shared_groups(sets, percent)
+    left = groups.select(F.col("id").alias("i"), F.col("pair").alias("j"), F.lit(1).alias("v"))
+    right = groups.select(F.col("pair").alias("j"), F.col("id").alias("k"), F.lit(1).alias("v"))
+    near = sparse_partial_products(left, right, upper_only=True).select(F.col("i").alias("a"), F.col("k").alias("b"))
+    return _verified(near.distinct(), sets, percent)
 
 
 def similar_set_components(sets: DataFrame, percent: int = 80) -> DataFrame:
@@ -62,12 +128,12 @@ def similar_set_components(sets: DataFrame, percent: int = 80) -> DataFrame:
     says how often a set occurs, which only decides where its variants are
     linked first.
     """
-    pairs = stage(rare_pairs(sets, percent), "rare-pairs")
+    pairs = shared_groups(sets, percent)
     weighed = pairs.join(sets.select("id", "n"), "id")
     hubs = weighed.groupBy("pair").agg(F.max(F.struct("n", "id")).alias("hub"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     hubs = stage(hubs.select("pair", F.col("hub.id").alias("hub")), "hubs")
     near = pairs.join(hubs, "pair").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = stage(_verified(near, sets, percent), "links")
+    links = _verified(near, sets, percent)
     known = stage(connected_components(links), "components")
 
     def placed(df: DataFrame, column: str, name: str) -> DataFrame:

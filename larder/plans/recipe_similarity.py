@@ -1,17 +1,12 @@
 """Near-duplicate recipes: pairs of recipe ids whose ingredient sets are
 nearly the same (Jaccard similarity at least a threshold).
 
-Candidates come from MinHash locality-sensitive hashing: every distinct
-ingredient set gets ``bands x rows`` min-hashes, and two sets become
-candidates when all ``rows`` hashes of some band agree. With 10 bands of 4
-rows a pair at similarity 0.8 is found with probability 0.9955. Every
-candidate is then checked with its exact Jaccard similarity, so reported
-pairs are always right; only recall is probabilistic.
+Equal sets are collapsed first, so copies of one recipe are compared once. Sets
+meet through groups of their rarest ingredients, which misses no similar pair
+(:mod:`larder.operators.similar_sets`).
 
-Identical sets are collapsed first, so copies of one recipe cost one
-signature. Pairs inside a hash bucket, and pairs of recipe ids with one
-identical set, go through the skew-aware pair join of
-:mod:`larder.operators.sparse`, so a bucket or a set shared by a large share
+Pairs of recipe ids with one identical set go through the skew-aware pair join of
+:mod:`larder.operators.sparse`, so a set shared by a large share
 of all lines is spread over many tasks. The fan-out of similar sets to their
 recipe ids is a plain join, which Spark splits when it is skewed.
 """
@@ -22,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import ingredient_lines
+from larder.operators.similar_sets import similar_set_pairs
 from larder.operators.sparse import sparse_partial_products
+from larder.session import stage
 from larder.sources.recipes import read_recipes
 
-BANDS = 10
-ROWS = 4
-THRESHOLD = 0.8
+PERCENT = 80
 MIN_INGREDIENTS = 3
 
 
@@ -47,42 +42,26 @@ def _pairs_through(key_left: DataFrame, key_right: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(sets: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Distinct ``(a, b)`` set ids, ``a < b``, sharing an LSH bucket."""
-    n = bands * rows
-    sig = F.array(*[F.array_min(F.transform("ings", lambda x, s=s: F.xxhash64(x, F.lit(s)))) for s in range(n)])
-    signed = sets.select("set_id", sig.alias("sig"))
-    buckets = signed.select(
-        "set_id",
-        F.explode(
-            F.array(*[F.concat_ws(":", F.lit(b), F.xxhash64(F.slice("sig", b * rows + 1, rows)).cast("string")) for b in range(bands)])
-        ).alias("bucket"),
-    )
-    left = buckets.select(F.col("set_id").alias("i"), F.col("bucket").alias("j"))
-    right = buckets.select(F.col("bucket").alias("j"), F.col("set_id").alias("k"))
-    return _pairs_through(left, right).where(F.col("i") < F.col("k")).distinct().select(
-        F.col("i").alias("a"), F.col("k").alias("b")
-    )
-
-
-def similar_set_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Candidate set pairs with their exact Jaccard similarity >= threshold."""
-    distinct_sets = sets.groupBy("set_id").agg(F.first("ings").alias("ings"))
-    cands = candidate_pairs(distinct_sets)
-    sa = distinct_sets.select(F.col("set_id").alias("a"), F.col("ings").alias("ia"))
-    sb = distinct_sets.select(F.col("set_id").alias("b"), F.col("ings").alias("ib"))
-    j = cands.join(sa, "a").join(sb, "b")
-    jac = F.size(F.array_intersect("ia", "ib")) / F.size(F.array_union("ia", "ib"))
-    return j.select("a", "b", jac.alias("jaccard")).where(F.col("jaccard") >= threshold)
+def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``(a, b, jaccard)`` for the different ingredient sets that are similar."""
+    distinct_sets = sets.groupBy("set_id").agg(F.first("ings").alias("items"))
+    # Numbers are shorter than set ids; once written, they stay the same.
+    distinct_sets = stage(distinct_sets.withColumn("id", F.monotonically_increasing_id()), "distinct-sets")
+    pairs = similar_set_pairs(distinct_sets, percent)
+    sa = distinct_sets.select(F.col("id").alias("ia"), F.col("set_id").alias("a"), F.col("items").alias("items_a"))
+    sb = distinct_sets.select(F.col("id").alias("ib"), F.col("set_id").alias("b"), F.col("items").alias("items_b"))
+    jac = F.size(F.array_intersect("items_a", "items_b")) / F.size(F.array_union("items_a", "items_b"))
+    near = pairs.select(F.col("a").alias("ia"), F.col("b").alias("ib"))
+    return near.join(sa, "ia").join(sb, "ib").select("a", "b", jac.alias("jaccard"))
 
 
-def recipe_near_duplicates(spark: SparkSession, table_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def recipe_near_duplicates(spark: SparkSession, table_dir: str, percent: int = PERCENT) -> DataFrame:
     """``(oid_a, oid_b, jaccard)`` for distinct recipe ids with a line each
-    whose ingredient sets reach ``threshold``; ``jaccard`` is the largest."""
-    # Both the signatures and the id fan-out read the sets: stage them once.
-    sets = ingredient_sets(spark, table_dir).checkpoint()
+    whose ingredient sets have ``percent`` of their ingredients in common; ``jaccard`` is the largest."""
+    # Both the comparison and the id fan-out read the sets: stage them once.
+    sets = stage(ingredient_sets(spark, table_dir), "ingredient-sets")
     members = sets.select("set_id", "oid").distinct()
-    set_pairs = similar_set_pairs(sets, threshold)
+    set_pairs = similar_sets(sets, percent)
     # Fan out each similar set pair to the ids carrying each set.
     ma = members.select(F.col("set_id").alias("a"), F.col("oid").alias("oa"))
     mb = members.select(F.col("set_id").alias("b"), F.col("oid").alias("ob"))

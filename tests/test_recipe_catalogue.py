@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from larder.operators.similar_sets import similar_set_components
+from larder.operators.similar_sets import shared_groups, similar_set_components, similar_set_pairs
 from larder.plans.recipe_catalogue import run_recipe_catalogue
 from tests.conftest import write_tables
 
@@ -22,9 +22,8 @@ def plain_components(sets, percent=80):
     return root
 
 
-def test_components_equal_all_pairs(spark):
+def made_up_sets(rng):
     """Chains of variants, one popular list with many variants, long lists, and lists of common items only."""
-    rng = random.Random(6)
     items = [f"i{int(rng.paretovariate(0.6)) % 400}" for _ in range(4000)]
     found = [frozenset(rng.sample(items, rng.choice([3, 4, 5, 9, 12, 30, 90]))) for _ in range(250)]
     popular = frozenset(f"p{i}" for i in range(14))
@@ -33,7 +32,12 @@ def test_components_equal_all_pairs(spark):
         old = sorted(rng.choice(found))
         rng.shuffle(old)
         found.append(frozenset(old[: max(3, len(old) - rng.randrange(0, 2 + len(old) // 10))] + rng.sample(items, rng.randrange(2))))
-    sets = {f"{i:04}": s for i, s in enumerate(sorted(set(found), key=sorted)) if len(s) > 2}
+    return {f"{i:04}": s for i, s in enumerate(sorted(set(found), key=sorted)) if len(s) > 2}
+
+
+def test_components_equal_all_pairs(spark):
+    rng = random.Random(6)
+    sets = made_up_sets(rng)
     df = spark.createDataFrame([(i, sorted(s), rng.randrange(9)) for i, s in sets.items()], "id string, items array<string>, n int")
     got = {r["node"]: r["component"] for r in similar_set_components(df).collect()}
     expected = plain_components(sets)
@@ -41,6 +45,20 @@ def test_components_equal_all_pairs(spark):
     assert got == {i: r for i, r in expected.items() if r in shared}
 
 
+def test_no_similar_pair_is_missed(spark):
+    sets = made_up_sets(random.Random(6))
+    df = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id string, items array<string>")
+    found = [tuple(r) for r in similar_set_pairs(df).collect()]
+    near = itertools.combinations(sorted(sets), 2)
+    assert sorted(found) == [(a, b) for a, b in near if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+
+
+def test_sets_of_common_items_do_not_meet(spark):
+    """Each two of these sets share items, but too few: none is a candidate, however many there are."""
+    sets = [(i, ["salt", "water", "oil"] + [f"{i}-{k}" for k in range(9)]) for i in range(300)]
+    assert shared_groups(spark.createDataFrame(sets, "id long, items array<string>"), 80).count() == 0
+
+
 def recipe(oid, date, name, ingredients):
     return json.dumps({"_id": {"oid": oid}, "ts": {"date": date}, "name": name, "ingredients": ingredients})
 
