@@ -38,8 +38,11 @@ def group_copies(recipes: DataFrame, percent: int = 80, least: int = LEAST_INGRE
     # A recipe with too few ingredients is a group of its own, under its own id.
     group = F.when(F.size("items") >= least, F.md5(F.to_json("items"))).otherwise(F.concat(F.lit("oid:"), F.col("oid")))
     listed = stage(listed.withColumn("id", group), "ingredient-sets")
-    sets = listed.where(F.size("items") >= least).groupBy("id").agg(F.first("items").alias("items"), F.count(F.lit(1)).alias("n"))
-    linked = similar_set_components(stage(sets, "distinct-sets"), percent).select(F.col("node").alias("id"), "component")
+    sets = listed.where(F.size("items") >= least).groupBy(F.col("id").alias("group")).agg(F.first("items").alias("items"), F.count(F.lit(1)).alias("n"))
+    # Numbers are shorter than hashes; once written, they stay the same.
+    sets = stage(sets.withColumn("id", F.monotonically_increasing_id()), "distinct-sets")
+    linked = similar_set_components(sets.select("id", "items", "n"), percent).withColumnRenamed("node", "id")
+    linked = linked.join(sets.select("id", "group"), "id").select(F.col("group").alias("id"), F.col("component").cast("string"))
     placed = stage(
         listed.select("oid", "name", "id").join(linked, "id", "left").select("oid", "name", F.coalesce("component", "id").alias("component")),
         "catalogue-groups",

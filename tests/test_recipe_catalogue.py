@@ -59,6 +59,12 @@ def test_sets_of_common_items_do_not_meet(spark):
     assert shared_groups(spark.createDataFrame(sets, "id long, items array<string>"), 80).count() == 0
 
 
+def test_small_sets_of_few_items_do_not_meet(spark):
+    """Sets of seven out of 14 items share rare ones with most others, but no two are similar."""
+    sets = [(i, list(s)) for i, s in enumerate(itertools.combinations("abcdefghijklmn", 7))]
+    assert shared_groups(spark.createDataFrame(sets, "id long, items array<string>"), 80).count() == 0
+
+
 def recipe(oid, date, name, ingredients):
     return json.dumps({"_id": {"oid": oid}, "ts": {"date": date}, "name": name, "ingredients": ingredients})
 
