@@ -27,6 +27,8 @@ BREAK = 0x110000
 #: Words remembered before a worker starts anew, characters of new words indexed
 #: at once, and documents coded at a time. They bound memory, not the result.
 MOST, INDEXED, ROWS = 500_000, 300_000, 500
+#: Pairs of pieces remembered.
+PLACES = 1 << 20
 
 
 class PieceCoder:
@@ -54,36 +56,75 @@ class PieceCoder:
         for row, i in zip(self.chars, self.order, strict=True):
             row[: len(self.names[i])] = [ord(c) for c in self.names[i]]
         self.known: dict[str, bytes] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
-
-    def _merged(self, text: str) -> list[str]:
-        """``text`` after all merges: the best-scored pair first, the leftmost of equals."""
-        parts = list(text)
+        self.pairs = np.full(PLACES, -1)
+        self.merges: dict[int, tuple[list[float], list[str], list[str]]] = {}
+        self.single = np.array(sorted(ord(name) for name in self.ids if len(name) == 1))
+        self.byte_ids = np.array([self.bytes.get(b, 0) for b in range(256)], np.int32)
+
+    def _history(self, piece: int) -> tuple[list[float], list[str], list[str]]:
+        """How ``piece`` is merged from its characters, the best-scored pair first, the leftmost
+        of equals: the score of every merge, and the first and the last part before each and at the end."""
+        parts = [*self.names[piece]] if piece >= 0 else [""]
+        scores, first, last = [], [parts[0]], [parts[-1]]
         while True:
             best = max(((self.score[a + b], -k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score), default=None)
             if best is None:
-                return parts
+                break
             parts[-best[1] : 2 - best[1]] = ["".join(parts[-best[1] : 2 - best[1]])]
+            scores.append(best[0])
+            first.append(parts[0])
+            last.append(parts[-1])
+        # A piece that merging does not make has no last score, and no pair with it is good.
+        return [*scores, -np.inf if len(parts) == 1 else np.nan], first, last
 
     def _fits(self, left: int, right: int) -> bool:
         """Whether merging leaves ``right`` whole after ``left``. Below 0 stands a
         word's begin or a character without a piece, which joins with nothing."""
-        found = self.pairs.get((left, right))
-        if found is None:
-            if len(self.pairs) > MOST:
-                self.pairs.clear()
-            parts = [self.names[i] for i in (left, right) if i >= 0]
-            found = self.pairs[left, right] = self._merged("".join(parts)) == parts
-        return found
+        for piece in (left, right):
+            if piece not in self.merges:
+                self.merges[piece] = self._history(piece)
+        (a, _, ends), (b, begins, _) = self.merges[left], self.merges[right]
+        never, score = -np.inf, self.score
+        if left < 0:
+            return b[-1] == never
+        if a[-1] != never or b[-1] != never:
+            return False
+        i = j = 0
+        while True:
+            own, across, other = a[i], score.get(ends[i] + begins[j], never), b[j]
+            if own >= across and own >= other and own != never:
+                i += 1
+            elif across >= other and across != never:
+                return False
+            elif other != never:
+                j += 1
+            else:
+                return True
+
+    def _good(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_fits`` for many pairs. Each pair has a place in a table of the latest ones."""
+        pair = (left + 1) * len(self.raw) + right
+        place = (pair * 0x9E3779B1 >> 7) & (PLACES - 1)
+        new = np.flatnonzero(self.pairs[place] >> 1 != pair)
+        good = (self.pairs[place] & 1).astype(bool)
+        if len(new):
+            asked, at = np.unique(pair[new], return_inverse=True)
+            found = np.array([self._fits(x // len(self.raw) - 1, x % len(self.raw)) for x in asked.tolist()])
+            good[new] = found[at]
+            self.pairs[place[new]] = pair[new] << 1 | good[new]
+        return good
 
     def _edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Begin, end and piece of every occurrence in ``codes``, by end."""
+        """Begin, end and piece of every occurrence in ``codes``."""
         n, depth = len(codes), self.chars.shape[1]
-        rank, width = np.unique(codes, return_inverse=True)[1].astype(np.int64), 1
-        while width < depth:  # ranks of twice the length, from pairs of ranks
+        ahead = np.append(codes, [0, 0])
+        # Three characters fit into one number; then ranks of twice the length, from pairs of ranks.
+        rank, width = (ahead[:-2] << 42) | (ahead[1:-1] << 21) | ahead[2:], 3
+        while width < depth:
+            rank = np.unique(rank, return_inverse=True)[1]
             after = np.zeros(n, np.int64)
             after[:-width] = rank[width:] + 1
-            rank, width = np.unique(rank * (n + 1) + after, return_inverse=True)[1], 2 * width
+            rank, width = rank * (n + 1) + after, 2 * width
         suffixes = np.argsort(rank, kind="stable")
         padded = np.append(codes, np.full(depth, BREAK))
         low, high = np.zeros(len(self.order), np.int64), np.full(len(self.order), n)
@@ -103,8 +144,7 @@ class PieceCoder:
         count = np.maximum(high - low, 0)
         begin = suffixes[np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)]
         end, piece = begin + np.repeat(self.lengths, count), np.repeat(self.order, count)
-        by = np.lexsort([begin, end])
-        return begin[by], end[by], piece[by]
+        return begin, end, piece
 
     def learn(self, words: list[str]) -> None:
         """Encode words that are not known yet, all at once."""
@@ -113,39 +153,45 @@ class PieceCoder:
         codes = np.full(int((sizes + 1).sum()), BREAK, np.int64)
         text = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
         codes[np.arange(len(text)) + np.repeat(np.arange(len(words)), sizes)] = text
-        last, before = [-2] * (len(codes) + 1), [0] * (len(codes) + 1)
-        for s in starts.tolist():
-            last[s] = -1
-        values = codes.tolist()
-        covered = 0  # positions up to here have their piece or are single unknown characters
-        fits, pairs = self._fits, self.pairs
-        single = {ord(name) for name in self.ids if len(name) == 1}
-
-        def skip(to: int) -> None:
-            """Step over characters that no piece holds."""
-            for at in range(covered, to):
-                if values[at] not in single and values[at] != BREAK:
-                    last[at + 1], before[at + 1] = -1, at
-
-        for begin, end, piece in zip(*(x.tolist() for x in self._edges(codes)), strict=True):
-            if begin >= covered:
-                skip(end)
-                covered = end
-            left = last[begin]
-            if left != -2 and last[end] == -2:
-                good = pairs.get((left, piece))
-                if fits(left, piece) if good is None else good:
-                    last[end], before[end] = piece, begin
-        skip(len(codes))
-        for word, start, size in zip(words, starts.tolist(), sizes.tolist(), strict=True):
-            at, found = start + size, []
-            while at > start:
-                if last[at] >= 0:
-                    found.append(last[at])
-                else:
-                    found += [self.bytes[b] for b in reversed(chr(values[at - 1]).encode("utf-8", "surrogatepass"))]
-                at = before[at]
-            self.known[word] = np.array(found[::-1], np.int32).tobytes()
+        # The piece that ends at each position, and where it begins. A word's begin and a
+        # character without a piece have -1, positions not reached -2.
+        last, before = np.full(len(codes) + 1, -2), np.zeros(len(codes) + 1, np.int64)
+        last[starts] = -1
+        strange = np.flatnonzero(~np.isin(codes, self.single) & (codes != BREAK))
+        last[strange + 1], before[strange + 1] = -1, strange
+
+        # Words do not depend on each other: edges that end equally far into their words are relaxed together.
+        begin, end, piece = self._edges(codes)
+        far = end - np.repeat(starts, sizes + 1)[end]
+        by = np.argsort(far, kind="stable")
+        begin, end, piece = begin[by], end[by], piece[by]
+        cuts = np.flatnonzero(np.diff(far[by], prepend=0, append=len(codes) + 1))
+        for lo, hi in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            left = last[begin[lo:hi]]
+            live = lo + np.flatnonzero((left != -2) & (last[end[lo:hi]] == -2))
+            live = live[self._good(last[begin[live]], piece[live])]
+            last[end[live]], before[end[live]] = piece[live], begin[live]
+
+        # Back from the end of each word, all words at once.
+        used = np.zeros(len(codes) + 1, bool)
+        at, start = starts + sizes, starts
+        while len(at):
+            used[at] = True
+            at = before[at]
+            more = at > start
+            at, start = at[more], start[more]
+        ends = np.flatnonzero(used)
+        found, char = last[ends], codes[ends - 1]
+        plain = found >= 0
+        count = np.where(plain, 1, 1 + (char >= 0x80) + (char >= 0x800) + (char >= 0x10000))
+        ids = np.repeat(found, count).astype(np.int32)
+        raw = char[~plain].astype(np.uint32).tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+        ids[np.repeat(~plain, count)] = self.byte_ids[np.frombuffer(raw, np.uint8)]
+        until = 4 * np.append(0, np.cumsum(count))[np.searchsorted(ends, starts + sizes, "right")]
+        coded, low = ids.tobytes(), 0
+        for word, high in zip(words, until.tolist(), strict=True):
+            self.known[word] = coded[low:high]
+            low = high
 
     @staticmethod
     def words(text: str) -> list[str]:

@@ -224,6 +224,26 @@ def test_pieces_equal_the_library():
         assert ids.tolist() == library.encode(text) and coder.decode(ids) == text
 
 
+def test_pairs_of_pieces_are_judged_together_as_merging_does():
+    coder = pieces.PieceCoder(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+    def merged(parts: list[str]) -> list[str]:
+        while True:
+            best = max(((coder.score[a + b], -k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in coder.score), default=None)
+            if best is None:
+                return parts
+            parts = parts[: -best[1]] + [parts[-best[1]] + parts[1 - best[1]]] + parts[2 - best[1] :]
+
+    rng = np.random.default_rng(2)
+    names = sorted(coder.names)
+    left, right = (np.concatenate([rng.choice(names[:400], 1500), rng.choice(names, 1500)]) for _ in range(2))
+    left[:20] = -1
+    want = [merged([*coder.names.get(a, ""), *coder.names[b]]) == [coder.names[x] for x in (a, b) if x >= 0] for a, b in zip(left.tolist(), right.tolist(), strict=True)]
+    assert 0 < sum(want) < len(want)
+    for _ in range(2):  # the second time from memory
+        assert coder._good(left, right).tolist() == want
+
+
 def test_languages_held_out(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     rows = language.document_languages(spark, sf001).join(docs, "doc_id").where("held_out").collect()
